@@ -8,10 +8,10 @@ DataFrame; the caller decides which action to run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators import quality, staging
-from tillroll.plans.model import LineModel
+from tillroll.operators import analysis, audit, quality, reports, staging
+from tillroll.plans.model import LineModel, catalogue
+from tillroll.sources.lines import read_transactions, table_path
 
 
 def _model(spark: SparkSession, tables_dir: str) -> LineModel:
@@ -137,3 +137,129 @@ def row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _model(spark, tables_dir)
     return quality.data_quality(model.staged, model.fact, model.dim_customer, model.dim_product)
+
+
+# -- analyses over the marts ---------------------------------------------------
+
+def revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.revenue_growth(_model(spark, tables_dir).monthly_performance)
+
+
+def top_international_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.top_international_markets(_model(spark, tables_dir).country_performance)
+
+
+def product_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.product_concentration(_model(spark, tables_dir).product_performance)
+
+
+def at_risk_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.at_risk_customers(_model(spark, tables_dir).rfm_segments)
+
+
+def early_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.early_retention(_model(spark, tables_dir).cohort_retention)
+
+
+def peak_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.peak_months(_model(spark, tables_dir).monthly_performance)
+
+
+def segment_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.segment_value(_model(spark, tables_dir).rfm_segments)
+
+
+def weighted_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.weighted_retention(_model(spark, tables_dir).cohort_retention)
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return analysis.customer_profile(model.dim_customer, model.customer_cohorts, model.rfm_segments)
+
+
+def segment_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.segment_country_mix(customer_profile(spark, tables_dir))
+
+
+def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return analysis.cohort_revenue(model.fact, model.customer_cohorts, model.cohort_retention)
+
+
+def new_vs_returning_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return analysis.new_vs_returning_revenue(model.fact, model.customer_cohorts)
+
+
+def invoice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.invoice_summary(_model(spark, tables_dir).fact)
+
+
+def purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.purchase_gaps(_model(spark, tables_dir).fact)
+
+
+def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.product_return_rates(_model(spark, tables_dir).fact)
+
+
+def country_month_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return analysis.country_month_performance(model.fact, model.dim_country)
+
+
+def product_month_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.product_month_performance(_model(spark, tables_dir).fact)
+
+
+def monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.monthly_returns(_model(spark, tables_dir).fact)
+
+
+# -- report tables -------------------------------------------------------------
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_products(_model(spark, tables_dir).product_performance)
+
+
+def top_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_markets(_model(spark, tables_dir).country_performance)
+
+
+def revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.revenue_trend(_model(spark, tables_dir).monthly_performance)
+
+
+def segment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.segment_profile(_model(spark, tables_dir).rfm_segments)
+
+
+def customer_value_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_value_points(_model(spark, tables_dir).rfm_segments)
+
+
+def cohort_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cohort_matrix(_model(spark, tables_dir).cohort_retention)
+
+
+def cohort_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cohort_heatmap(_model(spark, tables_dir).cohort_retention)
+
+
+# -- audits of the raw deliveries --------------------------------------------
+
+def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.duplicate_lines_report(_model(spark, tables_dir).source)
+
+
+def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sources = {
+        "retail_lines": read_transactions(spark, table_path(tables_dir, "retail_lines")),
+        "late_lines": read_transactions(spark, table_path(tables_dir, "late_lines")),
+    }
+    return audit.arrival_lag_profile(sources)
+
+
+def catalogue_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.catalogue_orphans(_model(spark, tables_dir).source, catalogue(spark, tables_dir))
