@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import analysis, audit, quality, reports, staging
+from tillroll.plans import insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
+from tillroll.session import job_folder
+from tillroll.sinks.files import write_json
 from tillroll.sources.lines import read_transactions, table_path
 
 
@@ -263,3 +266,45 @@ def arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalogue_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.catalogue_orphans(_model(spark, tables_dir).source, catalogue(spark, tables_dir))
+
+
+# -- published outputs -------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full build into this job's folder below the shared checkpoint root."""
+    root = job_folder(spark, "build_warehouse")
+    return warehouse.build_warehouse(spark, _model(spark, tables_dir).source, root)
+
+
+def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    marts = warehouse.mart_tables(_model(spark, tables_dir))
+    return warehouse.export_marts_csv(spark, marts, job_folder(spark, "export_marts_csv", fresh=True))
+
+
+def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metrics document, written as JSON and read back from the file."""
+    marts = warehouse.mart_tables(_model(spark, tables_dir))
+    folder = job_folder(spark, "metrics_document", fresh=True)
+    write_json(warehouse.metrics_document(marts["kpi_summary"], marts["data_quality"]), folder)
+    return spark.read.schema(warehouse.METRICS_SCHEMA).options(**warehouse.JSON_FIELD_OPTIONS).json(folder)
+
+
+def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The workbook payload, written as JSON lines partitioned by section."""
+    bundle = warehouse.report_bundle(warehouse.mart_tables(_model(spark, tables_dir)))
+    folder = job_folder(spark, "report_bundle", fresh=True)
+    write_json(bundle, folder, partition_by="section")
+    return spark.read.schema("row_number bigint, row_json string, section string").json(folder).select(
+        "section", "row_number", "row_json"
+    )
+
+
+def load_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the monthly mart as a published run, then read it back by name."""
+    root = job_folder(spark, "load_mart")
+    warehouse.save_marts(spark, {"monthly_performance": monthly_performance(spark, tables_dir)}, root)
+    return warehouse.load_mart(spark, root, "monthly_performance")
+
+
+def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.insights(warehouse.mart_tables(_model(spark, tables_dir)))

@@ -20,8 +20,21 @@ from tillroll.sources.lines import read_catalogue, read_transactions, table_path
 class LineModel:
     """Staging, star schema and marts over one set of invoice-line files."""
 
-    def __init__(self, source: DataFrame):
+    def __init__(self, source: DataFrame, **built: DataFrame):
+        """``built`` seeds layers that already exist (e.g. read back from a
+        written table) so they are not recomputed from the source."""
         self.source = source
+        for name, df in built.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown model layer: {name}")
+            self.__dict__[name] = df
+
+    def seed(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace one layer with an already built frame and return it."""
+        if not isinstance(getattr(type(self), name, None), cached_property):
+            raise ValueError(f"unknown model layer: {name}")
+        self.__dict__[name] = df
+        return df
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, table: str = "retail_lines") -> "LineModel":
