@@ -32,7 +32,7 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     Always exactly one row; with no sales the counts are 0 and the rest null.
     """
     sale = F.col("is_sale")
-    row = fact.select(
+    sums = fact.select(
         "invoice_id", "customer_id", "quantity", "sales_revenue", "return_value",
         "is_sale", "is_return", "invoice_date",
     ).agg(
@@ -44,7 +44,12 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
         F.min(F.when(sale, day_of("invoice_date"))).alias("start_date"),
         F.max(F.when(sale, day_of("invoice_date"))).alias("end_date"),
     )
-    return row.select(
+    return kpi_from_sums(sums)
+
+
+def kpi_from_sums(sums: DataFrame) -> DataFrame:
+    """Round and divide one row of exact sums and counts into the KPI row."""
+    return sums.select(
         round_amount("_revenue").alias("revenue"),
         F.col("orders").cast("bigint"),
         F.col("customers").cast("bigint"),

@@ -7,10 +7,12 @@ DataFrame; the caller decides which action to run.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import analysis, audit, quality, reports, staging
-from tillroll.plans import insights, warehouse
+from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import job_folder
 from tillroll.sinks.files import write_json
@@ -308,3 +310,26 @@ def load_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.insights(warehouse.mart_tables(_model(spark, tables_dir)))
+
+
+# -- incremental loading -----------------------------------------------------
+
+def _digest(path: str) -> str:
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def incremental_late_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load retail_lines, then each late file on its own, and refresh the monthly mart.
+
+    The store lives in a folder named after the input, so running the job
+    again (or after a stop) resumes it instead of loading twice.
+    """
+    root = job_folder(spark, f"incremental_late_load/{_digest(tables_dir)}")
+    store = incremental.LineStore(spark, root)
+    state = incremental.MartState(store)
+    incremental.load_deliveries(store, read_transactions(spark, table_path(tables_dir, "retail_lines")))
+    state.refresh()
+    late = read_transactions(spark, table_path(tables_dir, "late_lines"))
+    incremental.load_deliveries(store, late, files_per_load=1)
+    state.refresh()
+    return state.monthly()
