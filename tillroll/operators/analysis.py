@@ -262,18 +262,18 @@ def product_return_rates(fact: DataFrame) -> DataFrame:
     )
 
 
-def country_month_performance(fact: DataFrame, countries: DataFrame) -> DataFrame:
+def country_month_performance(fact: DataFrame) -> DataFrame:
     """Sales by country and month."""
     cells = (
-        fact.where(F.col("is_sale") & F.col("country_key").isNotNull())
-        .groupBy("country_key", month_start("invoice_date").alias("month"))
+        fact.where(F.col("is_sale") & F.col("country").isNotNull())
+        .groupBy("country", month_start("invoice_date").alias("month"))
         .agg(
             F.sum("sales_revenue").alias("_revenue"),
             F.count_distinct("invoice_id").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
         )
     )
-    return cells.join(F.broadcast(countries.select("country_key", "country")), "country_key").select(
+    return cells.select(
         "country",
         "month",
         round_amount("_revenue").alias("revenue"),

@@ -92,6 +92,11 @@ def dim_product(staged: DataFrame) -> DataFrame:
     )
 
 
+def market_type(country: str = "country", domestic: str = DOMESTIC_MARKET):
+    """'Domestic' for the home market, else 'International'."""
+    return F.when(F.col(country) == domestic, F.lit("Domestic")).otherwise(F.lit("International"))
+
+
 def dim_country(staged: DataFrame, domestic: str = DOMESTIC_MARKET) -> DataFrame:
     """Distinct countries keyed 1..n in name order, with the market type.
 
@@ -101,7 +106,5 @@ def dim_country(staged: DataFrame, domestic: str = DOMESTIC_MARKET) -> DataFrame
     return countries.select(
         F.dense_rank().over(Window.orderBy("country")).cast("bigint").alias("country_key"),
         "country",
-        F.when(F.col("country") == domestic, F.lit("Domestic"))
-        .otherwise(F.lit("International"))
-        .alias("market_type"),
+        market_type("country", domestic).alias("market_type"),
     )

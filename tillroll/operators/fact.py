@@ -33,28 +33,35 @@ def modelled(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("invoice_id").isNotNull() & F.col("invoice_date").isNotNull())
 
 
-def fact_lines(staged: DataFrame, countries: DataFrame) -> DataFrame:
-    """The fact without line ids: what every mart reads.
+def fact_lines(staged: DataFrame) -> DataFrame:
+    """The fact as the marts read it: no line ids, the country by name.
 
-    The country dimension is joined by broadcast after a row-count check;
-    null countries keep a null key.
+    Marts group by the country name and derive the market type from it,
+    so they need neither the surrogate key nor a join to the dimension.
     """
-    keys = broadcast_if_small(countries.select("country", "country_key"))
     return (
         modelled(staged)
-        .join(keys, "country", "left")
         .withColumn("date_key", date_key("invoice_date"))
-        .select(*FACT_COLUMNS)
+        .select(*[c for c in FACT_COLUMNS if c != "country_key"], "country")
     )
 
 
+def with_country_keys(lines: DataFrame, countries: DataFrame) -> DataFrame:
+    """Resolve the country name to its dimension key (null stays null).
+
+    The dimension is broadcast only after its row count is checked.
+    """
+    keys = broadcast_if_small(countries.select("country", "country_key"))
+    return lines.join(keys, "country", "left").select(*FACT_COLUMNS)
+
+
 def fact_transactions(staged: DataFrame, countries: DataFrame) -> DataFrame:
     """The published fact: fact_lines plus a dense 1..n transaction_line_id.
 
     Ids follow the materialised partition layout, so numbering needs no
     global sort; ids are distinct but follow no business order.
     """
-    numbered = with_row_numbers(fact_lines(staged, countries), name="transaction_line_id")
+    numbered = with_row_numbers(with_country_keys(fact_lines(staged), countries), name="transaction_line_id")
     return numbered.select("transaction_line_id", *FACT_COLUMNS)
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_start
 from tillroll.functions.numeric import ratio, round_amount, round_whole
-from tillroll.operators.dimensions import is_merchandise
-from tillroll.session import broadcast_if_small
+from tillroll.operators.dimensions import is_merchandise, market_type
 
 
 def _sales_measures(prefix_revenue: str = "_revenue") -> list:
@@ -79,22 +78,23 @@ def monthly_performance(fact: DataFrame) -> DataFrame:
     )
 
 
-def country_performance(fact: DataFrame, countries: DataFrame) -> DataFrame:
+def country_performance(fact: DataFrame) -> DataFrame:
     """Sales by country with market type, order value and revenue share.
 
     Lines without a country are left out of the rows and of the share's
-    total.  The share window runs over one row per country.
+    total.  Lines are grouped by the (trimmed) country name, whose market
+    type follows from the name; the share window runs over one row per
+    country.
     """
-    per_key = (
-        fact.where(F.col("is_sale") & F.col("country_key").isNotNull())
-        .groupBy("country_key")
+    per_country = (
+        fact.where(F.col("is_sale") & F.col("country").isNotNull())
+        .groupBy("country")
         .agg(*_sales_measures())
     )
-    named = per_key.join(broadcast_if_small(countries), "country_key")
     total = F.sum("_revenue").over(Window.partitionBy())
-    return named.select(
+    return per_country.select(
         "country",
-        "market_type",
+        market_type("country").alias("market_type"),
         round_amount("_revenue").alias("revenue"),
         F.col("orders").cast("bigint"),
         F.col("_customers").cast("bigint").alias("customers"),

@@ -15,9 +15,10 @@ next load simply takes those files again under a new id: restarts never
 double count, and nothing written earlier has to be removed.
 
 A delivery whose file name was already loaded with a different load time
-is a re-sent file and is skipped whole.  Country keys are resolved when the
-fact is read, through the current country dimension, so a country first
-seen in a late file never leaves earlier rows with shifted keys.
+is a re-sent file and is skipped whole.  The stored fact keeps the country by
+name; keys are resolved through the current country dimension when the
+published fact is built, so a country first seen in a late file never
+leaves earlier rows with shifted keys.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_key, month_start
-from tillroll.operators import dimensions, marts
-from tillroll.operators.fact import FACT_COLUMNS, modelled
+from tillroll.functions.dates import month_start
+from tillroll.operators import marts
+from tillroll.operators.fact import fact_lines
 from tillroll.operators.staging import stage_transactions
 from tillroll.session import broadcast_if_small
 
@@ -68,13 +69,8 @@ class LineStore:
         return self._committed("staging")
 
     def fact(self) -> DataFrame | None:
-        """Committed fact lines, keyed to the current country dimension."""
-        lines = self._committed("fact")
-        staged = self.staged()
-        if lines is None or staged is None:
-            return None
-        countries = broadcast_if_small(dimensions.dim_country(staged).select("country", "country_key"))
-        return lines.join(countries, "country", "left").select(*FACT_COLUMNS)
+        """Committed fact lines (country by name, as the marts read them)."""
+        return self._committed("fact")
 
     def batch_committed(self, batch_id: int) -> bool:
         return self.registry().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -109,9 +105,7 @@ class LineStore:
         written = self.spark.read.parquet(self._path("staging")).where(F.col("load_id") == load_id)
         if written.limit(1).count() == 0:
             return None
-        fact_rows = modelled(written).withColumn("date_key", date_key("invoice_date")).select(
-            *[c for c in FACT_COLUMNS if c != "country_key"], "country", "load_id"
-        )
+        fact_rows = fact_lines(written.drop("load_id")).withColumn("load_id", F.lit(load_id))
         fact_rows.write.mode("append").partitionBy("load_id").parquet(self._path("fact"))
         registry = written.groupBy("source_file", "loaded_at").agg(F.lit(load_id).alias("load_id")).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")

@@ -210,8 +210,7 @@ def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_month_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
-    return analysis.country_month_performance(model.fact, model.dim_country)
+    return analysis.country_month_performance(_model(spark, tables_dir).fact)
 
 
 def product_month_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

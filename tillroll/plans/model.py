@@ -66,8 +66,8 @@ class LineModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """Fact lines without line ids: what the marts read."""
-        return fact.fact_lines(self.staged, self.dim_country)
+        """Fact lines without line ids, country by name: what the marts read."""
+        return fact.fact_lines(self.staged)
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
@@ -83,7 +83,7 @@ class LineModel:
 
     @cached_property
     def country_performance(self) -> DataFrame:
-        return marts.country_performance(self.fact, self.dim_country)
+        return marts.country_performance(self.fact)
 
     @cached_property
     def product_performance(self) -> DataFrame:

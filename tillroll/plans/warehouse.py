@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality, reports
-from tillroll.operators.fact import fact_rejects, fact_transactions
+from tillroll.operators.fact import fact_lines, fact_rejects, fact_transactions
 from tillroll.plans.model import LineModel
 from tillroll.schemas import MART_NAMES, MART_SCHEMAS
 from tillroll.sinks.files import read_csv_mart, write_csv, write_json, write_table
@@ -214,7 +214,7 @@ def build_warehouse(spark: SparkSession, source: DataFrame, root: str) -> DataFr
 
     write_table(fact_transactions(model.staged, model.dim_country), run.path("tables", "fact_transactions"))
     fact = spark.read.parquet(run.path("tables", "fact_transactions"))
-    model.seed("fact", fact.drop("transaction_line_id"))
+    model.seed("fact", fact_lines(model.staged))
 
     marts = mart_tables(model)
     for name, df in marts.items():
