@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analysis, audit, quality, reports, staging
+from tillroll.operators import analysis, approx, audit, quality, reports, staging
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import job_folder
@@ -332,3 +332,31 @@ def incremental_late_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     incremental.load_deliveries(store, late, files_per_load=1)
     state.refresh()
     return state.monthly()
+
+
+# -- approximate aggregates and samples ---------------------------------------
+
+def approx_monthly_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_customers(_model(spark, tables_dir).fact)
+
+
+def approx_product_median_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_product_median_price(_model(spark, tables_dir).staged)
+
+
+def approx_rfm_quintile_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rfm_quintile_edges(_model(spark, tables_dir).rfm_metrics)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(_model(spark, tables_dir).fact)
+
+
+def sample_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return approx.sample_invoices(model.fact, model.dim_country)
+
+
+def approx_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return approx.approx_country_share(approx.sample_invoices(model.fact, model.dim_country), model.dim_country)
