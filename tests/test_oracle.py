@@ -7,6 +7,7 @@ import pytest
 from tillroll.operators import (
     analysis_sql,
     audit_sql,
+    baskets_sql,
     dimensions_sql,
     marts_sql,
     quality_sql,
@@ -17,7 +18,7 @@ from tillroll.plans import jobs
 
 from .oracle import compare, data_dir, duck
 
-SQL_MODULES = [staging_sql, dimensions_sql, marts_sql, quality_sql, analysis_sql, reports_sql, audit_sql]
+SQL_MODULES = [staging_sql, dimensions_sql, marts_sql, quality_sql, analysis_sql, reports_sql, audit_sql, baskets_sql]
 
 
 def _pairs():

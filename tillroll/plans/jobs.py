@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analysis, approx, audit, quality, reports, staging
+from tillroll.operators import analysis, approx, audit, baskets, quality, reports, staging
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import job_folder
@@ -360,3 +360,17 @@ def sample_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _model(spark, tables_dir)
     return approx.approx_country_share(approx.sample_invoices(model.fact, model.dim_country), model.dim_country)
+
+
+# -- market baskets ------------------------------------------------------------
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_pairs(_model(spark, tables_dir).fact)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_model(spark, tables_dir).fact)
+
+
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.association_rules(_model(spark, tables_dir).fact)
