@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analysis, approx, audit, baskets, quality, reports, staging
+from tillroll.operators import analysis, approx, audit, baskets, models, quality, reports, staging
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import job_folder
@@ -374,3 +374,26 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.association_rules(_model(spark, tables_dir).fact)
+
+
+# -- customer models -------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_kmeans_segments(_model(spark, tables_dir).rfm_metrics)
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_propensity(_model(spark, tables_dir).fact)
+
+
+def customer_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_value_forecast(_model(spark, tables_dir).fact)
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _model(spark, tables_dir)
+    return models.monthly_revenue_forecast(model.monthly_performance, model.fact)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(_model(spark, tables_dir).fact)
