@@ -86,3 +86,14 @@ def test_report_bundle_sections_parse(spark):
     assert sections["quality"][1]["check_name"] == "source_rows"
     assert sections["quality"][8]["check_name"] == "orphan_product_keys"
     assert sections["cohorts"][2]["month_1"] is None
+
+
+def test_views_and_csv_reload(spark, scratch):
+    root = f"{scratch}/wh"
+    warehouse.build_warehouse(spark, source(spark, GOLDEN), root)
+    names = warehouse.register_views(spark, root)
+    assert {"fact_transactions", "monthly_performance", "raw_transactions", "dim_country"} <= set(names)
+    assert spark.sql("SELECT SUM(revenue) AS r FROM monthly_performance").first().r == 161.0
+    from_csv = warehouse.load_mart(spark, root, "country_performance", fmt="csv")
+    from_parquet = warehouse.load_mart(spark, root, "country_performance")
+    assert sorted(from_csv.collect()) == sorted(from_parquet.collect())

@@ -36,12 +36,17 @@ def revenue_growth(monthly: DataFrame) -> DataFrame:
     )
 
 
-def top_international_markets(countries: DataFrame, n: int = 10) -> DataFrame:
-    """International countries with the most revenue (ties by name)."""
+def top_international_markets(countries: DataFrame, n: int = 10, ascending: bool = False) -> DataFrame:
+    """International countries with the most revenue (ties by name).
+
+    ``ascending`` re-sorts the chosen rows smallest first, as a horizontal
+    bar chart draws them.
+    """
     international = countries.where(F.col("market_type") == "International")
-    return top_n(international, [F.desc("revenue"), F.asc("country")], n).select(
+    top = top_n(international, [F.desc("revenue"), F.asc("country")], n).select(
         "country", "revenue", "orders", "customers", "average_order_value", "revenue_share"
     )
+    return top.orderBy(F.asc("revenue"), F.desc("country")) if ascending else top
 
 
 def product_concentration(products: DataFrame, threshold: float = 0.80) -> DataFrame:

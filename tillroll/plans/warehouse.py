@@ -92,26 +92,58 @@ def latest_run(spark: SparkSession, root: str) -> tuple[Run, list[str]]:
     return Run(root, last.run_id), list(last.tables)
 
 
-def load_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+def load_mart(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a published mart back with its declared column types.
 
-    Raises ``MartNotFound`` when no finished run published a mart of that name.
+    ``fmt`` is ``parquet`` (the mart table) or ``csv`` (its export).  Raises
+    ``MartNotFound`` when no finished run published a mart of that name.
     """
     run, tables = latest_run(spark, root)
-    if f"marts/{name}" not in tables or name not in MART_SCHEMAS:
-        raise MartNotFound(f"mart {name!r} was not published by run {run.run_id}")
+    kind = "marts" if fmt == "parquet" else "exports"
+    if f"{kind}/{name}" not in tables or name not in MART_SCHEMAS:
+        raise MartNotFound(f"mart {name!r} was not published as {fmt} by run {run.run_id}")
+    if fmt == "csv":
+        return read_csv_mart(spark, run.path("exports", name), name)
     return spark.read.schema(MART_SCHEMAS[name]).parquet(run.path("marts", name))
 
 
-def save_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str) -> Run:
-    """Write and publish a set of marts as one run."""
+def save_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, kind: str = "marts") -> Run:
+    """Write a set of tables as one new run and publish it.
+
+    Readers of the root switch to these tables at once; the previous run's
+    files stay where they were.
+    """
     run = new_run(root)
-    for name, df in marts.items():
-        write_table(df, run.path("marts", name))
-    publish(spark, run, [f"marts/{n}" for n in marts])
+    for name, df in tables.items():
+        write_table(df, run.path(kind, name))
+    publish(spark, run, [f"{kind}/{n}" for n in tables])
     return run
 
 
+def save_marts(spark: SparkSession, marts: dict[str, DataFrame], root: str) -> Run:
+    """Write and publish a set of marts as one run."""
+    return save_tables(spark, marts, root, "marts")
+
+
+def register_views(spark: SparkSession, root: str) -> list[str]:
+    """Register every Parquet table of the latest run as a temporary view.
+
+    Views are named after the table (``monthly_performance``, ``fact_transactions``,
+    ...), for ad hoc SQL with ``spark.sql``.
+    """
+    run, tables = latest_run(spark, root)
+    names = []
+    for entry in tables:
+        kind, _, name = entry.partition("/")
+        if kind in ("marts", "tables") and name:
+            spark.read.parquet(run.path(kind, name)).createOrReplaceTempView(name)
+            names.append(name)
+        elif entry == "staging":
+            spark.read.parquet(run.path("staging")).createOrReplaceTempView("raw_transactions")
+            names.append("raw_transactions")
+    return names
+
+
 def metrics_document(kpis: DataFrame, checks: DataFrame) -> DataFrame:
     """The KPI row plus a ``data_quality`` map of every check name to its value.
 
