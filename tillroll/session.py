@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     setting = spark.conf.get("spark.checkpoint.dir", None)
     if not setting:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all "
-            "executors (for example an object-store or HDFS path)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all "
+                "executors (for example an object-store or HDFS path)"
+            )
+        # A local session runs on one machine, so a private scratch folder is
+        # as reachable as a shared one would be.
+        setting = tempfile.mkdtemp(prefix="tillroll-")
     spark.sparkContext.setCheckpointDir(setting)
     return spark.sparkContext.getCheckpointDir()
 
