@@ -70,7 +70,17 @@ class LineStore:
 
     def fact(self) -> DataFrame | None:
         """Committed fact lines (country by name, as the marts read them)."""
-        return self._committed("fact")
+        lines = self._committed("fact")
+        return None if lines is None else lines.drop("invoice_month")
+
+    def fact_in_months(self, months: list) -> DataFrame:
+        """Committed fact lines of the given months only.
+
+        The stored fact is partitioned by invoice month, so the filter on the
+        month list prunes whole partitions at planning time.
+        """
+        lines = self._committed("fact")
+        return lines.where(F.col("invoice_month").isin(months)).drop("invoice_month")
 
     def batch_committed(self, batch_id: int) -> bool:
         return self.registry().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -105,23 +115,16 @@ class LineStore:
         written = self.spark.read.parquet(self._path("staging")).where(F.col("load_id") == load_id)
         if written.limit(1).count() == 0:
             return None
-        fact_rows = fact_lines(written.drop("load_id")).withColumn("load_id", F.lit(load_id))
-        fact_rows.write.mode("append").partitionBy("load_id").parquet(self._path("fact"))
+        fact_rows = fact_lines(written.drop("load_id")).withColumns(
+            {"invoice_month": month_start("invoice_date"), "load_id": F.lit(load_id)}
+        )
+        fact_rows.write.mode("append").partitionBy("invoice_month", "load_id").parquet(self._path("fact"))
         registry = written.groupBy("source_file", "loaded_at").agg(F.lit(load_id).alias("load_id")).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
         registry.coalesce(1).write.mode("append").parquet(self._path("_loaded"))
         return load_id
 
-    def touched_months(self, load_id: str) -> DataFrame:
-        """Months of the sale and return lines a load added (one row per month)."""
-        fact = self._read("fact")
-        return (
-            fact.where(F.col("load_id") == load_id)
-            .select(month_start("invoice_date").alias("month"))
-            .distinct()
-        )
-
 
 def load_deliveries(
     store: LineStore, source: DataFrame, files_per_load: int | None = None
@@ -209,13 +212,13 @@ class MartState:
         pending = self.pending_loads()
         if not pending:
             return False
-        fact = self.store.fact()
         staging = self.store._read("staging")
         fresh_fact = self.store._read("fact").where(F.col("load_id").isin(pending))
-        touched = broadcast_if_small(
-            fresh_fact.select(month_start("invoice_date").alias("month")).distinct()
-        )
-        lines = fact.join(touched, month_start("invoice_date") == touched["month"], "left_semi")
+        # The calendar months a load touched: a short list, at most one
+        # entry per month of the data's span.
+        touched_months = [r.month for r in fresh_fact.select(F.col("invoice_month").alias("month")).distinct().collect()]
+        touched = self.store.spark.createDataFrame([(m,) for m in touched_months], "month date")
+        lines = self.store.fact_in_months(touched_months)
 
         monthly = marts.monthly_performance(lines)
         state = month_state(lines)
