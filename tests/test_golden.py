@@ -11,6 +11,7 @@ from .helpers import model
 D = dt.date
 UK = "United Kingdom"
 
+# Invoice lines made up for the test; the expected results below were worked out by hand.
 GOLDEN = [
     ("1", "10A", " Mug ", "2", "2024-01-05 00:00:00", "10.00", "1", UK),
     ("1", "POST", "Postage", "1", "2024-01-05 00:00:00", "5.00", "1", UK),

@@ -15,6 +15,7 @@ DAY1 = dt.datetime(2024, 1, 6, 3, 0)
 DAY2 = dt.datetime(2024, 2, 3, 3, 0)
 RESENT = dt.datetime(2024, 2, 20, 3, 0)
 
+# Two delivered files of invoice lines, made up for the test.
 FILE1 = [
     ("1", "10A", "Mug", "2", "2024-01-05 10:00:00", "10.00", "1", "United Kingdom"),
     ("2", "20B", "Lamp", "1", "2024-01-05 11:00:00", "40.00", "2", "France"),

@@ -31,6 +31,7 @@ def test_model_renames():
 
 
 def test_sale_and_return_split(spark):
+    # Invoice lines made up for the test.
     rows = [
         ("100", "A", " Product ", "2", "2024-01-01 00:00:00", "10.0", "1", "United Kingdom"),
         ("C101", "A", "Product", "-1", "2024-01-02 00:00:00", "10.0", "1", "United Kingdom"),
@@ -43,7 +44,7 @@ def test_sale_and_return_split(spark):
     assert out[0].description == "Product"
 
 
-# invoice, quantity, price -> cancelled, sale, return, line_value, sales_revenue, return_value
+# Edge lines made up for the test: invoice, quantity, price -> cancelled, sale, return, line_value, sales_revenue, return_value
 EDGE_ROWS = [
     ("1", "-2", "3", False, False, True, "-6", "0", "6"),
     ("1", "-2", "-3", False, False, True, "6", "0", "0"),
@@ -76,6 +77,7 @@ def test_edge_rows(spark):
 
 
 def test_lenient_parsing(spark):
+    # Deliberately malformed lines, made up for the test.
     rows = [
         ("1", "10A", "\t Mug  ", "?", "n/a", "-", "17850.0", " France\t"),
         ("2", "10A", "   ", "3", "2024-02-30 00:00:00", "1.5", "20345.5", " "),
