@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_of, month_start
 from tillroll.functions.numeric import exact_amount, ratio, round_amount, round_ratio, round_whole
 from tillroll.operators.cohorts import cohorts_of
-from tillroll.operators.dimensions import is_merchandise
+from tillroll.operators.dimensions import is_merchandise, market_type
+from tillroll.session import broadcast_if_small
 from tillroll.operators.ranking import with_running_sum
 
 
@@ -330,3 +331,69 @@ def monthly_returns(fact: DataFrame) -> DataFrame:
         round_amount(revenue).alias("revenue"),
         ratio("_returns", revenue, 4).alias("return_value_rate"),
     )
+
+
+def basket_size_profile(fact: DataFrame) -> DataFrame:
+    """Order size by month and market: lines, products, units and value per invoice.
+
+    Lines without a country form their own group (null market type).  Lines are first reduced to one row per sale invoice (map-side combined),
+    then invoices are summarised per (month, market type).
+    """
+    per_invoice = (
+        fact.where(F.col("is_sale"))
+        .groupBy(
+            month_start("invoice_date").alias("month"),
+            F.when(F.col("country").isNotNull(), market_type("country")).alias("market_type"),
+            "invoice_id",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.count_distinct("product_id").alias("_products"),
+            F.sum("quantity").alias("_units"),
+            F.sum("sales_revenue").alias("_value"),
+        )
+    )
+    cells = per_invoice.groupBy("month", "market_type").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("_lines").alias("_lines"),
+        F.sum("_products").alias("_products"),
+        F.sum("_value").alias("_value"),
+        F.count_if(F.col("_units") >= 1000).alias("bulk_invoices"),
+    )
+    return cells.select(
+        "month",
+        "market_type",
+        F.col("invoices").cast("bigint"),
+        ratio("_lines", "invoices", 2).alias("lines_per_invoice"),
+        ratio("_products", "invoices", 2).alias("products_per_invoice"),
+        ratio("_value", "invoices", 2).alias("value_per_invoice"),
+        F.col("bulk_invoices").cast("bigint"),
+    )
+
+
+def price_deviation_report(fact: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per listed merchandise code and month: median sale price against list price.
+
+    deviation = median line price / list price - 1 (negative for discounts),
+    rounded to 4 places.  The catalogue has one row per code and is
+    broadcast after a size check; the median is exact and interpolated.
+    """
+    cells = (
+        fact.where(F.col("is_sale") & is_merchandise())
+        .groupBy("product_id", month_start("invoice_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.median(F.col("unit_price").cast("double")).alias("median_price"),
+        )
+    )
+    listed = catalogue.where(F.col("list_price") > 0).select(
+        F.col("StockCode").alias("product_id"), "list_price"
+    )
+    return cells.join(broadcast_if_small(listed), "product_id").select(
+        "product_id",
+        "month",
+        F.col("lines").cast("bigint"),
+        "median_price",
+        "list_price",
+        round_ratio(F.col("median_price") / F.col("list_price") - 1, 4).alias("deviation"),
+    )

@@ -155,3 +155,29 @@ SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month,
            AS return_value_rate
 FROM fact WHERE is_sale OR is_return GROUP BY 1
 """
+
+BASKET_SIZE_PROFILE_SQL = f"""{_W},
+per_invoice AS (
+    SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+           c.market_type, f.invoice_id, COUNT(*) AS n_lines, COUNT(DISTINCT f.product_id) AS n_products,
+           SUM(f.quantity) AS units, SUM(f.sales_revenue) AS invoice_value
+    FROM fact f LEFT JOIN dim_country c ON f.country_key = c.country_key
+    WHERE f.is_sale GROUP BY 1, 2, 3
+)
+SELECT month, market_type, CAST(COUNT(*) AS BIGINT) AS invoices,
+       {_ratio("SUM(n_lines)", "COUNT(*)", 2)} AS lines_per_invoice,
+       {_ratio("SUM(n_products)", "COUNT(*)", 2)} AS products_per_invoice,
+       {_ratio("SUM(invoice_value)", "COUNT(*)", 2)} AS value_per_invoice,
+       CAST(COUNT(*) FILTER (WHERE units >= 1000) AS BIGINT) AS bulk_invoices
+FROM per_invoice GROUP BY 1, 2
+"""
+
+PRICE_DEVIATION_REPORT_SQL = f"""{_W}
+SELECT c.product_id, c.month, c.lines, c.median_price, k.list_price,
+       round((c.median_price / k.list_price - 1) * 10000.0) / 10000.0 AS deviation
+FROM (SELECT product_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+             CAST(COUNT(*) AS BIGINT) AS lines, CAST(median(CAST(unit_price AS DOUBLE)) AS DOUBLE) AS median_price
+      FROM fact WHERE is_sale AND regexp_matches(product_id, '^[0-9]') GROUP BY 1, 2) c
+JOIN (SELECT StockCode AS product_id, list_price FROM stock_codes WHERE list_price > 0) k
+  ON c.product_id = k.product_id
+"""

@@ -397,3 +397,11 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.product_recommendations(_model(spark, tables_dir).fact)
+
+
+def basket_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.basket_size_profile(_model(spark, tables_dir).fact)
+
+
+def price_deviation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.price_deviation_report(_model(spark, tables_dir).fact, catalogue(spark, tables_dir))
