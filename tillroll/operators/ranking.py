@@ -91,9 +91,9 @@ def with_running_sum(
     """Add the running sum of ``value`` in ``order`` (rows up to and including
     the current one) and the grand total.  The order must be total."""
     tagged = _positions(df, order, partitions)
+    # Running sum inside each range partition.  Each partition key holds one
+    # range (about n / partitions rows), so the window's groups are balanced.
     local = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    # The window is partitioned by the range partition just produced, so it
-    # needs no further shuffle beyond the one grouping step below.
     running = tagged.withColumn("_tr_local", F.sum(value).over(local))
     joined = running.join(_offsets(tagged, value), _PART)
     before = F.coalesce(F.col("_tr_sum_before"), F.lit(0).cast(joined.schema[value].dataType))
