@@ -13,8 +13,16 @@ TABLES = ("retail_lines", "late_lines", "stock_codes")
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one scale of the shared test tables (``TEST_DATA_DIR``/scale)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one scale of the shared test tables (``TEST_DATA_DIR``/scale).
+
+    Skips the calling test when that folder is not there.
+    """
+    import pytest
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables at {path}")
+    return path
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
