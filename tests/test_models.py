@@ -62,6 +62,11 @@ def test_recommendations_are_new_ranked_products(small):
     assert recs.join(bought, ["customer_id", "product_id"]).count() == 0
     per = recs.groupBy("customer_id").agg(F.count("*").alias("n"), F.min("rank").alias("lo"), F.max("rank").alias("hi"))
     assert per.where((F.col("n") > 10) | (F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
+    # Every buyer gets ten unless fewer than ten codes are left unbought.
+    items = bought.select("product_id").distinct().count()
+    room = bought.groupBy("customer_id").agg(F.least(F.lit(10), F.lit(items) - F.count("*")).alias("room"))
+    got = room.join(per, "customer_id", "left").where(F.coalesce("n", F.lit(0)) != F.col("room"))
+    assert got.count() == 0
     assert all(r.product_id[0].isdigit() for r in recs.select("product_id").distinct().collect())
 
 

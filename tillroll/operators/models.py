@@ -24,6 +24,7 @@ from tillroll.functions.dates import day_of
 from tillroll.operators.dimensions import is_merchandise
 from tillroll.operators.ranking import with_row_numbers
 from tillroll.operators.rfm import snapshot_date
+from tillroll.session import materialize
 
 HORIZON_DAYS = 90
 SEED = 42
@@ -278,7 +279,10 @@ def recommend_products(counts: DataFrame, n: int = 10, candidates: int = 100, ra
     ALS with implicit feedback learns from purchase counts.  Users and items
     get dense integer indexes from the distributed numbering helper (ALS
     needs int ids).  Each buyer's ``candidates`` best scores are filtered
-    against what the buyer already bought, then ranked.
+    against what the buyer already bought.  Buyers left with fewer than
+    ``n`` (heavy buyers whose best candidates are mostly bought) are scored
+    again with ``n`` + their own purchase count candidates, which always
+    leaves ``n`` unbought codes when that many exist.
     """
     users = with_row_numbers(counts.select("customer_id").distinct(), order=[F.col("customer_id")], name="user")
     items = with_row_numbers(counts.select("product_id").distinct(), order=[F.col("product_id")], name="item")
@@ -290,14 +294,33 @@ def recommend_products(counts: DataFrame, n: int = 10, candidates: int = 100, ra
         maxIter=15, regParam=0.05, alpha=20.0, seed=SEED, coldStartStrategy="drop",
     )
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(candidates).select(
-        F.col("user").cast("int").alias("user"), F.explode("recommendations").alias("r")
-    ).select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
-    fresh = recs.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
+    bought = ratings.select("user", "item")
+
+    def unbought(recommended: DataFrame) -> DataFrame:
+        flat = recommended.select(
+            F.col("user").cast("int").alias("user"), F.explode("recommendations").alias("r")
+        ).select("user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
+        return flat.join(bought, ["user", "item"], "left_anti")
+
+    first = materialize(unbought(model.recommendForAllUsers(candidates)))
+    item_count = items.count()
+    per_user = bought.groupBy("user").agg(F.count(F.lit(1)).alias("_bought"))
+    found = first.groupBy("user").agg(F.count(F.lit(1)).alias("_found"))
+    short = (
+        per_user.join(found, "user", "left")
+        .where(F.coalesce("_found", F.lit(0)) < F.least(F.lit(n), F.lit(item_count) - F.col("_bought")))
+        .select("user", "_bought")
+    )
+    widest = short.agg(F.max("_bought")).first()[0]
+    if widest is None:
+        fresh = first
+    else:
+        again = unbought(model.recommendForUserSubset(short.select("user"), min(item_count, n + int(widest))))
+        fresh = first.join(short.select("user"), "user", "left_anti").unionByName(again)
     named = fresh.join(users.select(F.col("user").cast("int").alias("user"), "customer_id"), "user").join(
         items.select(F.col("item").cast("int").alias("item"), "product_id"), "item"
     )
-    # At most ``candidates`` rows per buyer, so this window is bounded per key.
+    # Per buyer at most max(candidates, n + purchases) rows, so the window is bounded per key.
     order = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc("product_id"))
     ranked = named.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= n).select("customer_id", "rank", "product_id", "score")
