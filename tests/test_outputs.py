@@ -97,3 +97,17 @@ def test_views_and_csv_reload(spark, scratch):
     from_csv = warehouse.load_mart(spark, root, "country_performance", fmt="csv")
     from_parquet = warehouse.load_mart(spark, root, "country_performance")
     assert sorted(from_csv.collect()) == sorted(from_parquet.collect())
+
+
+def test_csv_source_stages_like_parquet(spark, scratch):
+    from tillroll.operators.staging import stage_transactions
+    from tillroll.sources.lines import read_transactions, table_path
+
+    from .oracle import data_dir
+
+    parquet = read_transactions(spark, table_path(data_dir("odd"), "retail_lines"))
+    parquet.write.options(
+        header=True, escape='"', quote='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(f"{scratch}/lines")
+    csv = read_transactions(spark, f"{scratch}/lines", fmt="csv")
+    assert sorted(stage_transactions(csv).collect(), key=repr) == sorted(stage_transactions(parquet).collect(), key=repr)

@@ -13,8 +13,17 @@ from tillroll.schemas import MART_SCHEMAS
 # JSON options: keep null fields (as JSON null) and write plain ISO dates.
 JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
-# CSV options: header row, quotes escaped by doubling, nulls as empty fields.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "dateFormat": "yyyy-MM-dd"}
+# CSV options: header row, quotes escaped by doubling, nulls as empty fields,
+# and text kept exactly (Spark's writer trims outer spaces unless told not to).
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_table(df: DataFrame, path: str) -> None:

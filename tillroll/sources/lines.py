@@ -22,8 +22,10 @@ def read_transactions(spark: SparkSession, path: str | list[str], fmt: str = "pa
         return (
             reader.option("header", True)
             .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+            .option("timestampNTZFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]")
             .csv(paths)
         )
     raise ValueError(f"unsupported source format: {fmt}")
