@@ -57,13 +57,18 @@ def dim_customer(staged: DataFrame) -> DataFrame:
     )
 
 
-def is_merchandise(product_id: str = "product_id"):
-    """Merchandise codes start with a digit; the rest are service codes."""
+def is_merchandise(product_id: str = "product_id", pattern: str | None = None):
+    """Merchandise codes start with a digit; the rest are service codes.
+
+    ``pattern`` replaces the rule with a regular expression on the code.
+    """
+    if pattern is not None:
+        return F.coalesce(F.col(product_id).rlike(pattern), F.lit(False))
     first = F.substring(F.col(product_id), 1, 1)
     return first.between("0", "9") & (F.length(first) == 1)
 
 
-def dim_product(staged: DataFrame) -> DataFrame:
+def dim_product(staged: DataFrame, merchandise_pattern: str | None = None) -> DataFrame:
     """Per stock code: latest description, median positive price, type.
 
     The latest description comes from the line with the greatest invoice
@@ -87,7 +92,9 @@ def dim_product(staged: DataFrame) -> DataFrame:
         )
         .withColumn(
             "product_type",
-            F.when(is_merchandise(), F.lit("Merchandise")).otherwise(F.lit("Service or adjustment")),
+            F.when(is_merchandise(pattern=merchandise_pattern), F.lit("Merchandise")).otherwise(
+                F.lit("Service or adjustment")
+            ),
         )
     )
 

@@ -103,14 +103,16 @@ def country_performance(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_performance(
+    fact: DataFrame, products: DataFrame, merchandise_pattern: str | None = None
+) -> DataFrame:
     """Merchandise sales by product, for products with positive revenue.
 
     Merchandise is decided by the code itself, so service lines are dropped
     before the shuffle; the description is attached per product afterwards.
     """
     per_product = (
-        fact.where(F.col("is_sale") & is_merchandise())
+        fact.where(F.col("is_sale") & is_merchandise(pattern=merchandise_pattern))
         .groupBy("product_id")
         .agg(*_sales_measures())
         .where(F.col("_revenue") > 0)
