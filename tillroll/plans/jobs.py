@@ -23,11 +23,18 @@ def _model(spark: SparkSession, tables_dir: str) -> LineModel:
     return LineModel.from_tables(spark, tables_dir)
 
 
+def _published(spark: SparkSession, name: str, df: DataFrame, kind: str = "tables") -> DataFrame:
+    """Write ``df`` as this job's table (a new published run) and read it back."""
+    run = warehouse.save_tables(spark, {name: df}, job_folder(spark, name), kind)
+    return spark.read.parquet(run.path(kind, name))
+
+
 # -- staging ---------------------------------------------------------------
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every source line parsed, trimmed, classified and measured."""
-    return _model(spark, tables_dir).staged
+    """Every source line parsed, trimmed, classified and measured, written as
+    the staging table (replacing the previous run) and read back."""
+    return _published(spark, "staging", _model(spark, tables_dir).staged)
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,9 +92,10 @@ def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines the fact leaves out, written to the quarantine table and read back."""
     from tillroll.operators.fact import fact_rejects as rejects
 
-    return rejects(_model(spark, tables_dir).normalized)
+    return _published(spark, "quarantine", rejects(_model(spark, tables_dir).normalized))
 
 
 # -- marts -------------------------------------------------------------------
@@ -278,8 +286,13 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the seven marts as CSV in a new published run; report rows written."""
     marts = warehouse.mart_tables(_model(spark, tables_dir))
-    return warehouse.export_marts_csv(spark, marts, job_folder(spark, "export_marts_csv", fresh=True))
+    run = warehouse.new_run(job_folder(spark, "export_marts_csv"))
+    report = warehouse.export_marts_csv(spark, marts, run.path("exports"))
+    written = report.collect()
+    warehouse.publish(spark, run, [f"exports/{name}" for name in marts])
+    return spark.createDataFrame(written, report.schema)
 
 
 def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
