@@ -74,3 +74,31 @@ def test_monthly_forecast(small):
     out = models.monthly_revenue_forecast(small.monthly_performance, small.fact).orderBy("months_ahead").collect()
     assert [r.months_ahead for r in out] == [1, 2, 3]
     assert all(r.forecast_revenue > 0 for r in out)
+
+
+def test_recommendations_beat_popularity_on_hold_out(big):
+    """Hold out each repeat buyer's last sale month; count buyers who buy a
+    recommended, not previously bought product in it."""
+    from tillroll.functions.dates import month_start
+
+    lines = big.fact.where(F.col("is_sale") & F.col("customer_id").isNotNull() & models.is_merchandise())
+    lines = lines.withColumn("month", month_start("invoice_date"))
+    span = lines.groupBy("customer_id").agg(F.max("month").alias("hold"), F.min("month").alias("first"))
+    lines = lines.join(span, "customer_id").where(F.col("hold") > F.col("first"))
+    train = lines.where(F.col("month") < F.col("hold"))
+    seen = train.select("customer_id", "product_id").distinct()
+    fresh = (
+        lines.where(F.col("month") == F.col("hold"))
+        .select("customer_id", "product_id")
+        .distinct()
+        .join(seen, ["customer_id", "product_id"], "left_anti")
+    )
+    buyers = train.select("customer_id").distinct()
+
+    def hit_rate(recs):
+        return recs.join(fresh, ["customer_id", "product_id"]).select("customer_id").distinct().count() / buyers.count()
+
+    counts = models.purchase_counts(train)
+    popular = counts.groupBy("product_id").agg(F.sum("purchases").alias("n")).orderBy(F.desc("n"), "product_id").limit(10)
+    baseline = hit_rate(buyers.crossJoin(popular.select("product_id")))
+    assert hit_rate(models.recommend_products(counts)) >= 1.15 * baseline
