@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import analysis, approx, audit, baskets, models, quality, reports, staging
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
-from tillroll.session import job_folder
+from tillroll.session import balanced_for_write, job_folder
 from tillroll.sinks.files import write_json
 from tillroll.sources.lines import read_transactions, table_path
 
@@ -25,7 +25,7 @@ def _model(spark: SparkSession, tables_dir: str) -> LineModel:
 
 def _published(spark: SparkSession, name: str, df: DataFrame, kind: str = "tables") -> DataFrame:
     """Write ``df`` as this job's table (a new published run) and read it back."""
-    run = warehouse.save_tables(spark, {name: df}, job_folder(spark, name), kind)
+    run = warehouse.save_tables(spark, {name: balanced_for_write(df)}, job_folder(spark, name), kind)
     return spark.read.parquet(run.path(kind, name))
 
 

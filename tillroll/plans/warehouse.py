@@ -30,6 +30,7 @@ from tillroll.operators import quality, reports
 from tillroll.operators.fact import fact_lines, fact_rejects, fact_transactions
 from tillroll.plans.model import LineModel
 from tillroll.schemas import MART_NAMES, MART_SCHEMAS
+from tillroll.session import balanced_for_write
 from tillroll.sinks.files import read_csv_mart, write_csv, write_json, write_table
 
 RUNS_TABLE = "_runs"
@@ -235,7 +236,7 @@ def build_warehouse(spark: SparkSession, source: DataFrame, root: str) -> DataFr
     """
     run = new_run(root)
     raw = LineModel(source)
-    write_table(raw.staged, run.path("staging"))
+    write_table(balanced_for_write(raw.staged), run.path("staging"))
     write_table(fact_rejects(raw.normalized), run.path("quarantine"))
 
     model = LineModel(source, staged=spark.read.parquet(run.path("staging")))

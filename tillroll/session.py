@@ -64,3 +64,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
+
+
+def balanced_for_write(df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores before writing it, if it has fewer partitions.
+
+    A small or single-row-group input arrives as one or two partitions, and
+    its whole table would then be parsed, encoded and written by that many
+    tasks.  Large inputs arrive in many splits and are written as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
