@@ -163,8 +163,9 @@ class MartState:
                           from all committed lines of those months;
     * ``month_state``  - exact per-month sums behind the KPI row;
     * ``buyers`` / ``sale_invoices`` - the distinct customers and sale
-                          invoices seen so far, appended by anti join, so
-                          the KPI distinct counts stay exact;
+                          invoices seen so far, append-only: each refresh
+                          adds only the members not yet present (anti
+                          join), so the KPI distinct counts stay exact;
     * ``file_quality`` - completeness counts per delivered file;
     * ``_covered``     - load ids already folded into the state.
 
@@ -177,13 +178,25 @@ class MartState:
     def _path(self, name: str) -> str:
         return self.store._path(f"marts/{name}")
 
+    def _versions(self) -> DataFrame | None:
+        return self.store._read("marts/_versions", "name string, version string, seq bigint")
+
     def _latest(self, name: str) -> DataFrame | None:
-        versions = self.store._read("marts/_versions", "name string, version string, seq bigint")
+        versions = self._versions()
         if versions is None:
             return None
         last = versions.where(F.col("name") == name).orderBy(F.desc("seq")).first()
         return None if last is None else self.store.spark.read.parquet(f"{self._path(name)}/v={last.version}")
 
+    def _all(self, name: str) -> DataFrame | None:
+        """Union of every recorded version of an append-only table."""
+        versions = self._versions()
+        if versions is None or versions.where(F.col("name") == name).limit(1).count() == 0:
+            return None
+        recorded = versions.where(F.col("name") == name).select(F.col("version").alias("v"))
+        table = self.store.spark.read.parquet(self._path(name))
+        return table.join(broadcast_if_small(recorded), "v", "left_semi").drop("v")
+
     def _publish(self, frames: dict[str, DataFrame], covered: list[str]) -> None:
         spark = self.store.spark
         version = uuid.uuid4().hex
@@ -228,14 +241,16 @@ class MartState:
         if previous_state is not None:
             state = previous_state.join(touched, "month", "left_anti").unionByName(state)
 
+        # Buyers and sale invoices are append-only: a refresh writes only the
+        # members it adds, never the whole set again.
         sales = fresh_fact.where(F.col("is_sale"))
         buyers = sales.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
         invoices = sales.select("invoice_id").distinct()
-        old_buyers, old_invoices = self._latest("buyers"), self._latest("sale_invoices")
+        old_buyers, old_invoices = self._all("buyers"), self._all("sale_invoices")
         if old_buyers is not None:
-            buyers = old_buyers.unionByName(buyers.join(old_buyers, "customer_id", "left_anti"))
+            buyers = buyers.join(old_buyers, "customer_id", "left_anti")
         if old_invoices is not None:
-            invoices = old_invoices.unionByName(invoices.join(old_invoices, "invoice_id", "left_anti"))
+            invoices = invoices.join(old_invoices, "invoice_id", "left_anti")
 
         fresh_staged = staging.where(F.col("load_id").isin(pending))
         quality = file_quality(fresh_staged)
@@ -266,7 +281,7 @@ class MartState:
         state = self._latest("month_state")
         if state is None:
             return None
-        buyers, invoices = self._latest("buyers"), self._latest("sale_invoices")
+        buyers, invoices = self._all("buyers"), self._all("sale_invoices")
         sums = state.agg(
             F.sum("revenue").alias("_revenue"),
             F.sum("units").alias("_units"),
