@@ -11,7 +11,7 @@ HAVING COUNT(*) > 1
 
 _PARSED_DATE = (
     "CASE WHEN regexp_full_match(InvoiceDate, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
-    "THEN TRY_CAST(InvoiceDate AS TIMESTAMP) END"
+    "THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END"
 )
 
 ARRIVAL_LAG_PROFILE_SQL = f"""

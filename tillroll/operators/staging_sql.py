@@ -13,7 +13,7 @@ _WS = " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)
 _QUANTITY = "TRY_CAST(Quantity AS DECIMAL(18,3))"
 _INVOICE_DATE = (
     "CASE WHEN regexp_full_match(InvoiceDate, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
-    "THEN TRY_CAST(InvoiceDate AS TIMESTAMP) END"
+    "THEN try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END"
 )
 _UNIT_PRICE = "TRY_CAST(UnitPrice AS DECIMAL(18,4))"
 _CUSTOMER_ID = (
