@@ -40,14 +40,15 @@ def test_quintile_sizes_differ_by_at_most_one(model):
     assert max(counts) - min(counts) <= 1
 
 
-def test_results_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("name", ["rfm_segments", "product_concentration", "cohort_retention"])
+def test_results_do_not_depend_on_partitioning(spark, name):
     tables = data_dir("sf0.001")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = sorted(jobs.rfm_segments(spark, tables).collect())
+        one = sorted(getattr(jobs, name)(spark, tables).collect(), key=repr)
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = sorted(jobs.rfm_segments(spark, tables).collect())
+        many = sorted(getattr(jobs, name)(spark, tables).collect(), key=repr)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
