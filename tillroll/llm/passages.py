@@ -68,7 +68,8 @@ def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     same2[:-1] &= same2[1:]
     ones, twos = np.cumsum(np.append(0, same1)), np.cumsum(np.append(0, same2))
     own = (ones[window - 1 :][:n] > ones[:n]) | (twos[window - 3 :][:n] > twos[:n]) | (name == _NONE)
-    name = np.where(own, whole, name)
+    # Least values crowd at the low end; names are dealt out by range.
+    name = np.where(own, whole, mix(name))
     at = np.flatnonzero(words.row[:n] == words.row[window - 1 :])
     return at, whole[at], name[at]
 

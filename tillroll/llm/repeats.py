@@ -61,12 +61,14 @@ class _Stretches:
         first = run_starts(least[at], at - np.arange(len(at)))
         last = np.append(first[1:], len(at)) - 1
         self.first, self.last = at[first], at[last] if len(first) else at[:0]
-        self.name = least[self.first]
+        lowest = least[self.first]
+        # Least values crowd at the low end; names are dealt out by range.
+        self.name = mix(lowest)
         text = self.spans.span(self.first, self.last + length)
         self.id = mix(self.name * np.uint64(0x9FB21C651E98DF25) + text)
         inside = np.arange(width)
-        left = (grams[self.first[:, None] + inside] == self.name[:, None]).argmax(axis=1)
-        right = (grams[self.last[:, None] + inside[::-1]] == self.name[:, None]).argmax(axis=1)
+        left = (grams[self.first[:, None] + inside] == lowest[:, None]).argmax(axis=1)
+        right = (grams[self.last[:, None] + inside[::-1]] == lowest[:, None]).argmax(axis=1)
         self.periodic = self.first + left < self.last + width - 1 - right
 
 
