@@ -84,15 +84,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .join(repeated, "chunk")
         .where(~place.eqNullSafe(F.col("keep")))
         .groupBy("version")
-        .agg(F.collect_set(F.struct("first", "end")).alias("_cuts"))
+        .agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
     )
-    lines = F.split(text_col, "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.exists("_cuts", lambda c: (i >= c["first"]) & (i < c["end"])))
-    removed = F.aggregate("_cuts", F.lit(0), lambda n, c: n + c["end"] - c["first"])
+    text = F.col("row")[text_col]
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["first"]) & (i < c["end"])))
+    removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["end"] - c["first"])
+    left = F.when(F.col("cuts").isNull(), text).otherwise(F.array_join(kept, "\n"))
     return (
-        docs.withColumn("_version", version)
-        .join(cuts.withColumnRenamed("version", "_version"), "_version", "left")
-        .withColumn(text_col, F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-        .withColumn("lines_removed", F.coalesce(removed, F.lit(0)))
-        .select(*docs.columns, "lines_removed")
+        # The whole row in one column: its names can't clash with those used here.
+        docs.select(F.struct("*").alias("row"), version.alias("version"))
+        .join(cuts, "version", "left")
+        .select(
+            *((left if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
+            F.coalesce(removed, F.lit(0)).alias("lines_removed"),
+        )
     )

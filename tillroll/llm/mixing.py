@@ -57,7 +57,7 @@ def mix_sources(
 
     ``weights`` maps sources to target shares; sources not named, and all if
     it is left out, weigh the square root of their number of documents, which
-    lifts small sources.  Returns all columns of ``docs`` and ``mix_release``
+    lifts small sources.  Returns all columns of ``docs`` (but for its own ``mix_`` ones) and ``mix_release``
     and ``mix_deadline`` (the places between which the block is due),
     ``mix_place`` (of the block; read the corpus in this order) and
     ``mix_source`` (null sources count as one named '').  Nothing is dropped or
@@ -80,7 +80,10 @@ def mix_sources(
     # Large sources are numbered in groups, by a hash of the id.
     groups = max([1, *(-(-n // NUMBERED_TOGETHER) for n in sizes.values())])
     order = F.xxhash64(id_col)
-    dealt = docs.withColumns({"mix_source": source, "_group": F.pmod(order, F.lit(groups))})
+    # The whole row in one column: its names can't clash with those used here.
+    dealt = docs.select(
+        F.struct("*").alias("row"), source.alias("mix_source"), order.alias("_order"), F.pmod(order, F.lit(groups)).alias("_group")
+    )
     before = Window.partitionBy("mix_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         dealt.groupBy("mix_source", "_group")
@@ -88,7 +91,7 @@ def mix_sources(
         .withColumn("_before", F.coalesce(F.sum("_blocks").over(before), F.lit(0)))
         .drop("_blocks")
     )
-    within = Window.partitionBy("mix_source", "_group").orderBy(order, id_col)
+    within = Window.partitionBy("mix_source", "_group").orderBy("_order", F.col("row")[id_col])
     numbered = (
         dealt.withColumn("_row", F.row_number().over(within) - 1)
         .join(offsets, ["mix_source", "_group"])
@@ -99,7 +102,7 @@ def mix_sources(
     )
     # The plan has one row for each place of a cycle.
     return numbered.join(F.broadcast(plan), ["mix_source", "_nth"]).select(
-        *docs.columns,
+        *(F.col("row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")),
         "mix_source",
         F.floor(F.col("_k") * cycle / F.col("_n")).alias("mix_release"),
         F.ceil((F.col("_k") + 1) * cycle / F.col("_n")).alias("mix_deadline"),
