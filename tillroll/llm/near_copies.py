@@ -25,6 +25,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 #: Texts in a band that are all compared with each other; larger groups are compared with their first text.
 ALL_PAIRS = 8
+#: The same for groups that agree in two bands.
+ALL_PAIRS_OF_TWO = 64
 _BITS = np.uint64(40)
 
 
@@ -138,12 +140,12 @@ def near_copies(
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
 
-    links = None
+    links, together = None, ALL_PAIRS
     while True:
         crowd = open_bands.groupBy("band").agg(F.min("a").alias("head"), F.count("*").alias("n")).where("n > 1")
-        small = open_bands.join(crowd.where(F.col("n") <= ALL_PAIRS).select("band"), "band")
+        small = open_bands.join(crowd.where(F.col("n") <= together).select("band"), "band")
         pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a > b").select("a", "b")
-        led = open_bands.join(crowd.where(F.col("n") > ALL_PAIRS), "band").where("a != head")
+        led = open_bands.join(crowd.where(F.col("n") > together), "band").where("a != head")
         led = materialize(led.select("band", "a", F.col("head").alias("b")))
         compared = materialize(
             pairs.union(led.select("a", "b")).distinct().join(left, "a").join(right, "b")
@@ -155,6 +157,15 @@ def near_copies(
         open_bands = materialize(led.join(near, ["a", "b"], "left_anti").select("band", "a"))
         if open_bands.isEmpty():
             break
+        if together == ALL_PAIRS:
+            # Crowds of texts that share a passage but little else.  Near copies agree in two
+            # bands as well (99.7% of pairs at the bound, more above), the others rarely do.
+            together = ALL_PAIRS_OF_TWO
+            more = bands.join(open_bands.select("a").distinct(), "a", "left_semi").select("a", F.col("band").alias("two"))
+            open_bands = materialize(
+                open_bands.join(more, "a").where("band != two")
+                .select(F.xxhash64(F.least("band", "two"), F.greatest("band", "two")).alias("band"), "a").distinct()
+            )
     classes = connected(links)
     of_text = distinct.join(classes, distinct["a"] == classes["node"], "left").select(
         "digest", F.coalesce("class_id", "a").alias("class_id")
