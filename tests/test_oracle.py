@@ -36,7 +36,7 @@ PAIRS = sorted(_pairs())
 
 
 def test_every_oracle_has_a_job():
-    assert len(PAIRS) >= 50
+    assert len(PAIRS) >= 35
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

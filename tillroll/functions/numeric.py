@@ -2,8 +2,7 @@
 
 Amounts are summed as decimals (exact and independent of partitioning),
 rounded half away from zero as decimals, and only then turned into doubles.
-Ratios are divided as doubles and rounded with the scaled form
-``round(x * 10^d) / 10^d``.
+Ratios are divided and rounded as decimals too.
 """
 
 from __future__ import annotations
@@ -38,9 +37,15 @@ def round_ratio(col: Column | str, places: int) -> Column:
 
 
 def ratio(numerator: Column | str, denominator: Column | str, places: int) -> Column:
-    """numerator / denominator as doubles, rounded; null on a zero or null side."""
-    quotient = F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double"))
-    return round_ratio(quotient, places)
+    """numerator / denominator, rounded half away from zero; null on a zero or null side.
+
+    The division has 18 decimal places, so a quotient that lies exactly between
+    two results is seen as such.  Amounts beyond 13 digits are divided as doubles.
+    """
+    top, bottom = (_c(x).try_cast("decimal(20,7)") for x in (numerator, denominator))
+    exact = F.round(F.try_divide(top, bottom), places).cast("double")
+    rough = F.try_divide(_c(numerator).cast("double"), _c(denominator).cast("double"))
+    return F.coalesce(exact, round_ratio(rough, places))
 
 
 def exact_amount(col: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,15 +22,16 @@ def strip_unicode(col: Column | str) -> Column:
     return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(UNICODE_WHITESPACE))
 
 
-_ACRONYM_BOUNDARY = re.compile(r"([A-Z]+)([A-Z][a-z])")
-_WORD_BOUNDARY = re.compile(r"([a-z0-9])([A-Z])")
-
-
 def snake_case(name: str) -> str:
     """Turn a source header into a snake_case column name.
 
-    ``CustomerID`` -> ``customer_id``, ``HTTPStatus`` -> ``http_status``,
-    ``Unit Price`` -> ``unit_price``.
+    A capital starts a new word after a lower-case letter or digit, and as the
+    last of several capitals when a lower-case letter follows: ``CustomerID`` ->
+    ``customer_id``, ``HTTPStatus`` -> ``http_status``, ``Unit Price`` -> ``unit_price``.
     """
-    split_acronyms = _ACRONYM_BOUNDARY.sub(r"\1_\2", name)
-    return _WORD_BOUNDARY.sub(r"\1_\2", split_acronyms).lower().replace(" ", "_")
+    lower, upper = string.ascii_lowercase, string.ascii_uppercase
+    out = []
+    for before, letter, after in zip(" " + name, name, name[1:] + " "):
+        new_word = letter in upper and (before in lower + string.digits or (before in upper and after in lower))
+        out.append(f"_{letter}" if new_word else letter)
+    return "".join(out).lower().replace(" ", "_")

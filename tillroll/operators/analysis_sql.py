@@ -25,76 +25,10 @@ SELECT * FROM (
 WHERE cumulative_revenue_share <= 0.80
 """
 
-AT_RISK_CUSTOMERS_SQL = f"""{_W}
-SELECT customer_id, recency_days, frequency, monetary_value, rfm_score, segment
-FROM rfm_segments WHERE segment = 'At Risk'
-ORDER BY monetary_value DESC, customer_id ASC LIMIT 25
-"""
-
-EARLY_RETENTION_SQL = f"""{_W}
-SELECT cohort_month, cohort_index, cohort_size, active_customers, retention_rate
-FROM cohort_retention WHERE cohort_index BETWEEN 0 AND 6
-"""
-
 PEAK_MONTHS_SQL = f"""{_W}
 SELECT * FROM monthly_performance ORDER BY revenue DESC, month ASC LIMIT 4
 """
 
-SEGMENT_VALUE_SQL = f"""{_W}
-SELECT segment, CAST(COUNT(*) AS BIGINT) AS customers,
-       CAST(ROUND(SUM(CAST(monetary_value AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue
-FROM rfm_segments GROUP BY segment
-"""
-
-WEIGHTED_RETENTION_SQL = f"""{_W}
-SELECT cohort_index, {_ratio("SUM(active_customers)", "SUM(cohort_size)", 4)} AS weighted_retention
-FROM cohort_retention WHERE cohort_index BETWEEN 0 AND 6 GROUP BY cohort_index
-"""
-
-_PROFILE_CTE = """customer_profile AS (
-    SELECT d.customer_id, d.first_seen_date, d.last_seen_date, d.primary_country, c.cohort_month,
-           r.recency_days, r.frequency, r.monetary_value, r.rfm_score, r.segment
-    FROM dim_customer d
-    LEFT JOIN cohorts c ON d.customer_id = c.customer_id
-    LEFT JOIN rfm_segments r ON d.customer_id = r.customer_id
-)"""
-
-CUSTOMER_PROFILE_SQL = f"{_W}, {_PROFILE_CTE} SELECT * FROM customer_profile"
-
-SEGMENT_COUNTRY_MIX_SQL = f"""{_W}, {_PROFILE_CTE}
-SELECT primary_country, segment, CAST(COUNT(*) AS BIGINT) AS customers,
-       CAST(ROUND(SUM(CAST(monetary_value AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue
-FROM customer_profile WHERE segment IS NOT NULL GROUP BY 1, 2
-"""
-
-COHORT_REVENUE_SQL = f"""{_W}
-SELECT c.cohort_month,
-       CAST(date_diff('month', c.cohort_month, CAST(date_trunc('month', f.invoice_date) AS DATE)) AS BIGINT)
-           AS cohort_index,
-       CAST(ANY_VALUE(s.cohort_size) AS BIGINT) AS cohort_size,
-       CAST(ROUND(SUM(f.sales_revenue), 2) AS DOUBLE) AS revenue,
-       {_ratio("SUM(f.sales_revenue)", "ANY_VALUE(s.cohort_size)", 2)} AS revenue_per_cohort_customer
-FROM fact f JOIN cohorts c ON f.customer_id = c.customer_id
-JOIN cohort_sizes s ON c.cohort_month = s.cohort_month
-WHERE f.is_sale GROUP BY 1, 2
-"""
-
-NEW_VS_RETURNING_REVENUE_SQL = f"""{_W}
-SELECT CAST(date_trunc('month', f.invoice_date) AS DATE) AS month,
-       CAST(COUNT(DISTINCT f.customer_id) FILTER (WHERE c.cohort_month = date_trunc('month', f.invoice_date)) AS BIGINT)
-           AS new_customers,
-       CAST(COUNT(DISTINCT f.customer_id) FILTER (WHERE c.cohort_month < date_trunc('month', f.invoice_date)) AS BIGINT)
-           AS returning_customers,
-       CAST(ROUND(coalesce(SUM(f.sales_revenue) FILTER (WHERE c.cohort_month = date_trunc('month', f.invoice_date)), 0), 2) AS DOUBLE)
-           AS new_revenue,
-       CAST(ROUND(coalesce(SUM(f.sales_revenue) FILTER (WHERE c.cohort_month < date_trunc('month', f.invoice_date)), 0), 2) AS DOUBLE)
-           AS returning_revenue,
-       CAST(ROUND(coalesce(SUM(f.sales_revenue) FILTER (WHERE f.customer_id IS NULL), 0), 2) AS DOUBLE)
-           AS anonymous_revenue
-FROM fact f LEFT JOIN cohorts c ON f.customer_id = c.customer_id
-WHERE f.is_sale GROUP BY 1
-"""
-
 INVOICE_SUMMARY_SQL = f"""{_W}
 SELECT invoice_id, MIN(invoice_date) AS invoice_date, MIN(customer_id) AS customer_id,
        CAST(COUNT(*) AS BIGINT) AS lines, CAST(ROUND(SUM(quantity), 0) AS BIGINT) AS units,
@@ -127,12 +61,12 @@ GROUP BY f.product_id
 """
 
 COUNTRY_MONTH_PERFORMANCE_SQL = f"""{_W}
-SELECT c.country, CAST(date_trunc('month', f.invoice_date) AS DATE) AS month,
+SELECT f.country, CAST(date_trunc('month', f.invoice_date) AS DATE) AS month,
        CAST(ROUND(SUM(f.sales_revenue), 2) AS DOUBLE) AS revenue,
        CAST(COUNT(DISTINCT f.invoice_id) AS BIGINT) AS orders,
        CAST(COUNT(DISTINCT f.customer_id) AS BIGINT) AS customers,
        {_ratio("SUM(f.sales_revenue)", "COUNT(DISTINCT f.invoice_id)", 2)} AS average_order_value
-FROM fact f JOIN dim_country c ON f.country_key = c.country_key
+FROM (SELECT * FROM fact WHERE country IS NOT NULL) f
 WHERE f.is_sale GROUP BY 1, 2
 """
 
@@ -159,9 +93,9 @@ FROM fact WHERE is_sale OR is_return GROUP BY 1
 BASKET_SIZE_PROFILE_SQL = f"""{_W},
 per_invoice AS (
     SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month,
-           c.market_type, f.invoice_id, COUNT(*) AS n_lines, COUNT(DISTINCT f.product_id) AS n_products,
+           f.market_type, f.invoice_id, COUNT(*) AS n_lines, COUNT(DISTINCT f.product_id) AS n_products,
            SUM(f.quantity) AS units, SUM(f.sales_revenue) AS invoice_value
-    FROM fact f LEFT JOIN dim_country c ON f.country_key = c.country_key
+    FROM fact f
     WHERE f.is_sale GROUP BY 1, 2, 3
 )
 SELECT month, market_type, CAST(COUNT(*) AS BIGINT) AS invoices,

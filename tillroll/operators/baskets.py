@@ -1,7 +1,7 @@
 """Market-basket analysis: co-purchased products, frequent itemsets, rules.
 
 Baskets are invoices: the set of distinct merchandise codes on an invoice's
-sale lines.  Frequent itemsets come from Spark's parallel FP-Growth, which
+sale lines.  Pairs are counted directly; larger frequent itemsets come from Spark's parallel FP-Growth, which
 grows conditional pattern trees per item shard instead of enumerating the
 pairs inside each basket; rules follow from the itemsets.
 """
@@ -62,21 +62,19 @@ def association_rules(fact: DataFrame, min_support: float = 0.01, min_confidence
 def product_pairs(fact: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_invoices`` invoices.
 
-    The support threshold FP-Growth needs is that count over the number of
-    baskets, one number computed first.
+    Products on fewer invoices than that are dropped first; the pairs of each
+    basket are then listed and counted, partly before the shuffle.  The number
+    of different pairs is bounded by the catalogue.
     """
     rows = baskets(fact)
-    total = rows.count()
-    if total == 0:
-        return rows.sparkSession.createDataFrame(
-            [], "product_a string, product_b string, invoices bigint, support double"
-        )
-    model = _fit(rows, min(1.0, min_invoices / total))
-    pairs = model.freqItemsets.where((F.size("items") == 2) & (F.col("freq") >= min_invoices))
-    ordered = pairs.select(F.array_sort("items").alias("items"), "freq")
-    return ordered.select(
-        F.col("items")[0].alias("product_a"),
-        F.col("items")[1].alias("product_b"),
-        F.col("freq").cast("bigint").alias("invoices"),
-        (F.col("freq").cast("double") / F.lit(float(total))).alias("support"),
+    items = rows.select("invoice_id", F.explode("items").alias("item"))
+    common = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_invoices)
+    kept = items.join(common, "item", "left_semi").groupBy("invoice_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    later = lambda i: F.slice("items", i + 2, F.size("items"))
+    listed = F.flatten(
+        F.transform("items", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
+    )
+    pairs = kept.select(F.inline(listed)).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
+    return pairs.where(F.col("invoices") >= min_invoices).crossJoin(F.broadcast(_basket_count(rows))).select(
+        "product_a", "product_b", "invoices", (F.col("invoices") / F.col("_baskets")).alias("support")
     )

@@ -76,4 +76,4 @@ def cohort_heatmap(retention: DataFrame, horizon: int = 6) -> DataFrame:
         .where(F.col("cohort_index") <= F.col("_tr_h"))
         .withColumn("cohort", F.date_format("cohort_month", "yyyy-MM"))
     )
-    return _pivot(cells, "cohort", horizon)
+    return _pivot(cells, "cohort", max(1, min(horizon, COHORT_OFFSETS)))

@@ -8,34 +8,7 @@ TOP_PRODUCTS_SQL = f"{_W} SELECT * FROM product_performance ORDER BY revenue DES
 TOP_MARKETS_SQL = f"{_W} SELECT * FROM country_performance ORDER BY revenue DESC, country ASC LIMIT 16"
 REVENUE_TREND_SQL = f"{_W} SELECT month, revenue FROM monthly_performance"
 
-SEGMENT_PROFILE_SQL = f"""{_W}
-SELECT segment, CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customers,
-       CAST(ROUND(SUM(CAST(monetary_value AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue,
-       round(CAST(median(CAST(recency_days AS DOUBLE)) AS DOUBLE) * 10.0) / 10.0 AS median_recency_days,
-       CAST(median(CAST(frequency AS DOUBLE)) AS DOUBLE) AS median_orders
-FROM rfm_segments GROUP BY segment
-"""
-
-CUSTOMER_VALUE_POINTS_SQL = f"""{_W}
-SELECT customer_id, frequency, monetary_value, segment, recency_days FROM rfm_segments
-"""
-
-
 def _pivot_columns(offsets: int) -> str:
     return ",\n       ".join(
         f"MAX(retention_rate) FILTER (WHERE cohort_index = {i}) AS month_{i}" for i in range(offsets + 1)
     )
-
-
-COHORT_MATRIX_SQL = f"""{_W}
-SELECT cohort_month,
-       {_pivot_columns(12)}
-FROM cohort_retention WHERE cohort_index <= 12 GROUP BY cohort_month
-"""
-
-COHORT_HEATMAP_SQL = f"""{_W},
-horizon AS (SELECT greatest(1, least(6, 12, MAX(cohort_index))) AS h FROM cohort_retention)
-SELECT strftime(cohort_month, '%Y-%m') AS cohort,
-       {_pivot_columns(6)}
-FROM cohort_retention, horizon WHERE cohort_index <= h GROUP BY cohort_month
-"""

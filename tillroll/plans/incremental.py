@@ -26,13 +26,16 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.dates import month_start
 from tillroll.operators import marts
 from tillroll.operators.fact import fact_lines
 from tillroll.operators.staging import stage_transactions
+from tillroll.schemas import STAGED_LINE_SCHEMA
 from tillroll.session import broadcast_if_small
 
 REGISTRY_SCHEMA = "source_file string, loaded_at timestamp_ntz, load_id string, batch_id bigint"
@@ -50,15 +53,28 @@ class LineStore:
         try:
             reader = self.spark.read
             return (reader.schema(schema) if schema else reader).parquet(self._path(name))
-        except Exception:  # the table has not been written yet
+        except AnalysisException as error:
+            # Only a missing folder means that the table has not been written yet.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def _schema(self, name: str) -> StructType:
+        """Columns of the staging or fact table; a folder without rows can't tell them."""
+        staged = self.spark.createDataFrame([], STAGED_LINE_SCHEMA)
+        rows = staged if name == "staging" else fact_lines(staged).withColumn("invoice_month", month_start("invoice_date"))
+        return rows.withColumn("load_id", F.lit("")).schema
+
+    def lines(self, name: str) -> DataFrame | None:
+        """All staged or fact lines written so far, committed or not."""
+        return self._read(name, self._schema(name))
+
     def registry(self) -> DataFrame:
         found = self._read("_loaded", REGISTRY_SCHEMA)
         return found if found is not None else self.spark.createDataFrame([], REGISTRY_SCHEMA)
 
     def _committed(self, name: str) -> DataFrame:
-        table = self._read(name)
+        table = self.lines(name)
         if table is None:
             return None
         loads = self.registry().select("load_id").distinct()
@@ -82,9 +98,6 @@ class LineStore:
         lines = self._committed("fact")
         return lines.where(F.col("invoice_month").isin(months)).drop("invoice_month")
 
-    def batch_committed(self, batch_id: int) -> bool:
-        return self.registry().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def new_deliveries(self, source: DataFrame) -> DataFrame:
         """(source_file, loaded_at) of deliveries in ``source`` still to load.
 
@@ -103,16 +116,16 @@ class LineStore:
     def load(self, source: DataFrame, batch_id: int | None = None) -> str | None:
         """Stage and append the new deliveries of ``source``; returns the load id.
 
-        Returns None when there was nothing new to load.
+        Returns None when there was nothing new to load.  The registry of files
+        alone decides what is new: batch ids start again when a stream loses its
+        checkpoint, so they are only noted.
         """
-        if batch_id is not None and self.batch_committed(batch_id):
-            return None
         new = broadcast_if_small(self.new_deliveries(source))
         load_id = f"{'' if batch_id is None else f'b{batch_id}-'}{uuid.uuid4().hex}"
         kept = source.join(new, ["source_file", "loaded_at"], "left_semi")
         staged = stage_transactions(kept).withColumn("load_id", F.lit(load_id))
         staged.write.mode("append").partitionBy("load_id").parquet(self._path("staging"))
-        written = self.spark.read.parquet(self._path("staging")).where(F.col("load_id") == load_id)
+        written = self.spark.read.schema(self._schema("staging")).parquet(self._path("staging")).where(F.col("load_id") == load_id)
         if written.limit(1).count() == 0:
             return None
         fact_rows = fact_lines(written.drop("load_id")).withColumns(
@@ -225,8 +238,8 @@ class MartState:
         pending = self.pending_loads()
         if not pending:
             return False
-        staging = self.store._read("staging")
-        fresh_fact = self.store._read("fact").where(F.col("load_id").isin(pending))
+        staging = self.store.lines("staging")
+        fresh_fact = self.store.lines("fact").where(F.col("load_id").isin(pending))
         # The calendar months a load touched: a short list, at most one
         # entry per month of the data's span.
         touched_months = [r.month for r in fresh_fact.select(F.col("invoice_month").alias("month")).distinct().collect()]

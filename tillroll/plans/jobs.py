@@ -38,9 +38,8 @@ def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source header -> model column name, one row per source column."""
-    model = _model(spark, tables_dir)
-    return staging.header_map(spark, model.source)
+    """Source header -> model column name, one row per column that the files have."""
+    return staging.header_map(spark, spark.read.parquet(table_path(tables_dir, "retail_lines")))
 
 
 def coerce_types(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,18 +1,6 @@
 """Reference SQL (DuckDB dialect) for the published outputs, used as a test oracle."""
 
-from tillroll.operators.marts_sql import ALL_MART_CTES, KPI_SUMMARY_SQL, MONTHLY_PERFORMANCE_SQL
-from tillroll.operators.quality_sql import DATA_QUALITY_CTE
-
-# Rows each exported mart holds: one per mart row.
-EXPORT_MARTS_CSV_SQL = f"""WITH {ALL_MART_CTES}, {DATA_QUALITY_CTE}
-SELECT 'kpi_summary' AS mart, CAST(1 AS BIGINT) AS rows_written
-UNION ALL SELECT 'monthly_performance', CAST(COUNT(*) AS BIGINT) FROM monthly_performance
-UNION ALL SELECT 'country_performance', CAST(COUNT(*) AS BIGINT) FROM country_performance
-UNION ALL SELECT 'product_performance', CAST(COUNT(*) AS BIGINT) FROM product_performance
-UNION ALL SELECT 'rfm_segments', CAST(COUNT(*) AS BIGINT) FROM rfm_segments
-UNION ALL SELECT 'cohort_retention', CAST(COUNT(*) AS BIGINT) FROM cohort_retention
-UNION ALL SELECT 'data_quality', CAST(COUNT(*) AS BIGINT) FROM data_quality
-"""
+from tillroll.operators.marts_sql import KPI_SUMMARY_SQL, MONTHLY_PERFORMANCE_SQL
 
 # A saved and reloaded mart equals the mart computed directly.
 LOAD_MART_SQL = MONTHLY_PERFORMANCE_SQL

@@ -49,8 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def job_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """A folder for one job's outputs below the shared checkpoint root."""
-    base = f"{checkpoint_root(spark).rstrip('/')}/tillroll-jobs/{name}"
+    """A folder for one job's outputs that later applications find again.
+
+    It lies below ``spark.tillroll.outputDir``, or the warehouse folder where
+    that isn't set.  The checkpoint folder won't do: Spark makes a new one for
+    each application.
+    """
+    root = spark.conf.get("spark.tillroll.outputDir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = f"{root.rstrip('/')}/tillroll-jobs/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 

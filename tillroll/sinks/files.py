@@ -14,12 +14,14 @@ from tillroll.schemas import MART_SCHEMAS
 JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
 # CSV options: header row, quotes escaped by doubling, nulls as empty fields,
-# and text kept exactly (Spark's writer trims outer spaces unless told not to).
+# blank text as an empty quoted field, and fields that may hold line breaks;
+# outer spaces are kept (Spark's writer trims them unless told not to).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -43,8 +45,13 @@ def write_csv(df: DataFrame, path: str, order: list[Column] | None = None) -> No
 
 
 def read_csv_mart(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read an exported mart back with its declared types."""
-    return spark.read.schema(MART_SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
+    """Read an exported mart back with its declared types.
+
+    Spark takes any field equal to ``nullValue`` for a null, quoted or not, so
+    blank text only survives with a value that no field has.
+    """
+    options = CSV_OPTIONS | {"nullValue": "\x00"}
+    return spark.read.schema(MART_SCHEMAS[name]).options(**options).csv(path)
 
 
 def write_json(df: DataFrame, path: str, partition_by: str | None = None) -> None:
