@@ -23,7 +23,7 @@ from tillroll.session import materialize
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-#: Texts in a band that are all compared with each other; larger groups are compared with their first text.
+#: Texts in a band that are all compared with each other; larger groups are compared with their most central text.
 ALL_PAIRS = 8
 #: The same for groups that agree in two bands.
 ALL_PAIRS_OF_TWO = 64
@@ -116,7 +116,8 @@ def near_copies(
 
     Two texts are linked when their lower-cased five-word shingles, with their
     counts, have a Jaccard similarity of ``similarity`` or more, and a class is
-    what links connect.  Returns one row per input row: ``doc_id, class_id`` (the
+    what links connect.  In a crowded band a text is compared with central texts until
+    it has a link; later links are only looked for in its smaller bands.  Returns one row per input row: ``doc_id, class_id`` (the
     smallest id of the class), ``class_size``.  Equal texts are always in one
     class, null and empty ones included; texts without words are near to
     equal texts only.  A null id joins
@@ -132,8 +133,11 @@ def near_copies(
     distinct = signed.groupBy("digest").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands")).where("a is not null")
     no_words = F.sha2(F.lit(""), 256)
     bands = distinct.where(F.col("digest") != no_words).select("a", F.explode("bands").alias("band"))
-    crowd = bands.groupBy("band").agg(F.min("a").alias("head"), F.count("*").alias("n")).where("n > 1")
-    open_bands = materialize(bands.join(crowd.select("band"), "band"))
+    crowd = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    open_bands = bands.join(crowd, "band")
+    # How many texts it shares bands with: the text that others were made from has the most.
+    weight = open_bands.groupBy("a").agg(F.sum("n").alias("weight"))
+    open_bands = materialize(open_bands.drop("n").join(weight, "a"))
     asked = open_bands.select(F.col("a").alias("doc_id")).distinct()
     sets = materialize(texts.join(asked, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<int>"))
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -142,29 +146,35 @@ def near_copies(
 
     links, together = None, ALL_PAIRS
     while True:
-        crowd = open_bands.groupBy("band").agg(F.min("a").alias("head"), F.count("*").alias("n")).where("n > 1")
-        small = open_bands.join(crowd.where(F.col("n") <= together).select("band"), "band")
+        crowd = open_bands.groupBy("band").agg(
+            F.max(F.struct("weight", -F.col("a"))).alias("head"), F.count("*").alias("n")
+        ).where("n > 1").withColumn("head", -F.col("head.col2"))
+        small = open_bands.select("band", "a").join(crowd.where(F.col("n") <= together).select("band"), "band")
         pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a > b").select("a", "b")
         led = open_bands.join(crowd.where(F.col("n") > together), "band").where("a != head")
-        led = materialize(led.select("band", "a", F.col("head").alias("b")))
+        led = materialize(led.select("band", "a", "weight", F.col("head").alias("b")))
         compared = materialize(
             pairs.union(led.select("a", "b")).distinct().join(left, "a").join(right, "b")
             .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common) >= similarity).alias("near"))
         )
         near = compared.where("near").select("a", "b")
         links = near if links is None else links.union(near)
-        # Texts unlike the first of their band go on among themselves.
-        open_bands = materialize(led.join(near, ["a", "b"], "left_anti").select("band", "a"))
+        # Texts that have found none like them go on among themselves.
+        linked = near.select("a").union(near.select(F.col("b").alias("a"))).distinct()
+        open_bands = materialize(led.join(linked, "a", "left_anti").select("band", "a", "weight"))
         if open_bands.isEmpty():
             break
-        if together == ALL_PAIRS:
+        if together > ALL_PAIRS:
+            # What is left is unlike its centre: few texts, compared in ever larger groups.
+            together *= 4
+        else:
             # Crowds of texts that share a passage but little else.  Near copies agree in two
             # bands as well (99.7% of pairs at the bound, more above), the others rarely do.
             together = ALL_PAIRS_OF_TWO
             more = bands.join(open_bands.select("a").distinct(), "a", "left_semi").select("a", F.col("band").alias("two"))
             open_bands = materialize(
                 open_bands.join(more, "a").where("band != two")
-                .select(F.xxhash64(F.least("band", "two"), F.greatest("band", "two")).alias("band"), "a").distinct()
+                .select(F.xxhash64(F.least("band", "two"), F.greatest("band", "two")).alias("band"), "a", "weight").distinct()
             )
     classes = connected(links)
     of_text = distinct.join(classes, distinct["a"] == classes["node"], "left").select(
