@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tillroll.session import materialize
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-#: Texts in a band that are all compared with each other; larger groups are compared with their most central text.
+#: Texts in a band that are all compared with each other; larger groups are compared with two of them.
 ALL_PAIRS = 8
 #: The same for groups that agree in two bands.
 ALL_PAIRS_OF_TWO = 64
@@ -75,7 +76,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(band.view(np.int64))
         flat = np.concatenate(found) if found else np.zeros((0, BANDS), np.int64)
         bands = pa.FixedSizeListArray.from_arrays(pa.array(flat.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], bands], ["doc_id", "digest", "bands"])
+        length = pc.binary_length(batch["text"]).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["digest"], length, bands], ["doc_id", "digest", "length", "bands"]
+        )
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +120,9 @@ def near_copies(
 
     Two texts are linked when their lower-cased five-word shingles, with their
     counts, have a Jaccard similarity of ``similarity`` or more, and a class is
-    what links connect.  In a crowded band a text is compared with central texts until
-    it has a link; later links are only looked for in its smaller bands.  Returns one row per input row: ``doc_id, class_id`` (the
+    what links connect.  In a crowded band a text is compared with the most central
+    and the shortest text until it has a link; further links are only looked for in
+    its smaller bands.  Returns one row per input row: ``doc_id, class_id`` (the
     smallest id of the class), ``class_size``.  Equal texts are always in one
     class, null and empty ones included; texts without words are near to
     equal texts only.  A null id joins
@@ -127,12 +132,18 @@ def near_copies(
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(ids, text.alias("text"))
     signed = materialize(
-        texts.withColumn("digest", F.sha2("text", 256)).mapInArrow(_sign, "doc_id bigint, digest string, bands array<bigint>")
+        texts.withColumn("digest", F.sha2("text", 256)).mapInArrow(
+            _sign, "doc_id bigint, digest string, length bigint, bands array<bigint>"
+        )
     )
     # One text stands for all equal ones.
-    distinct = signed.groupBy("digest").agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands")).where("a is not null")
+    distinct = (
+        signed.groupBy("digest")
+        .agg(F.min("doc_id").alias("a"), F.first("length").alias("length"), F.first("bands").alias("bands"))
+        .where("a is not null")
+    )
     no_words = F.sha2(F.lit(""), 256)
-    bands = distinct.where(F.col("digest") != no_words).select("a", F.explode("bands").alias("band"))
+    bands = distinct.where(F.col("digest") != no_words).select("a", "length", F.explode("bands").alias("band"))
     crowd = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     open_bands = bands.join(crowd, "band")
     # How many texts it shares bands with: the text that others were made from has the most.
@@ -146,22 +157,25 @@ def near_copies(
 
     links, together = None, ALL_PAIRS
     while True:
+        # Copies are like the text they were made from, texts around a shared passage like the shortest.
         crowd = open_bands.groupBy("band").agg(
-            F.max(F.struct("weight", -F.col("a"))).alias("head"), F.count("*").alias("n")
-        ).where("n > 1").withColumn("head", -F.col("head.col2"))
+            F.max(F.struct("weight", -F.col("a"))).alias("head"), F.min(F.struct("length", "a")).alias("core"), F.count("*").alias("n")
+        ).where("n > 1").select("band", "n", (-F.col("head.col2")).alias("head"), F.col("core.a").alias("core"))
         small = open_bands.select("band", "a").join(crowd.where(F.col("n") <= together).select("band"), "band")
         pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a > b").select("a", "b")
         led = open_bands.join(crowd.where(F.col("n") > together), "band").where("a != head")
-        led = materialize(led.select("band", "a", "weight", F.col("head").alias("b")))
+        led = materialize(led.select("band", "a", "weight", "length", "head", "core"))
+        with_both = led.select("a", F.explode(F.array("head", "core")).alias("b")).where("a != b")
         compared = materialize(
-            pairs.union(led.select("a", "b")).distinct().join(left, "a").join(right, "b")
+            pairs.union(with_both).distinct().join(left, "a").join(right, "b")
             .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common) >= similarity).alias("near"))
         )
         near = compared.where("near").select("a", "b")
         links = near if links is None else links.union(near)
         # Texts that have found none like them go on among themselves.
         linked = near.select("a").union(near.select(F.col("b").alias("a"))).distinct()
-        open_bands = materialize(led.join(linked, "a", "left_anti").select("band", "a", "weight"))
+        alone = led.where("a != core").join(linked, "a", "left_anti")
+        open_bands = materialize(alone.select("band", "a", "weight", "length"))
         if open_bands.isEmpty():
             break
         if together > ALL_PAIRS:
@@ -174,7 +188,7 @@ def near_copies(
             more = bands.join(open_bands.select("a").distinct(), "a", "left_semi").select("a", F.col("band").alias("two"))
             open_bands = materialize(
                 open_bands.join(more, "a").where("band != two")
-                .select(F.xxhash64(F.least("band", "two"), F.greatest("band", "two")).alias("band"), "a", "weight").distinct()
+                .select(F.xxhash64(F.least("band", "two"), F.greatest("band", "two")).alias("band"), "a", "weight", "length").distinct()
             )
     classes = connected(links)
     of_text = distinct.join(classes, distinct["a"] == classes["node"], "left").select(
