@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,16 +66,18 @@ def signatures(row: np.ndarray, name: np.ndarray, count: np.ndarray, rows: int)
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
+        found, sizes = [], [np.zeros(0, np.int64)]
         for _, data, starts in blocks(batch["text"]):
-            registers = signatures(*_shingles(data, starts), len(starts) - 1)
+            row, name, count = _shingles(data, starts)
+            sizes.append(np.bincount(row, count, len(starts) - 1).astype(np.int64))
+            registers = signatures(row, name, count, len(starts) - 1)
             band = np.zeros((len(registers), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(ROWS):
                 band = mix(band * np.uint64(31) + registers[:, i::ROWS])
             found.append(band.view(np.int64))
         flat = np.concatenate(found) if found else np.zeros((0, BANDS), np.int64)
         bands = pa.FixedSizeListArray.from_arrays(pa.array(flat.reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
-        length = pc.binary_length(batch["text"]).cast(pa.int64())
+        length = pa.array(np.concatenate(sizes))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["digest"], length, bands], ["doc_id", "digest", "length", "bands"]
         )
@@ -154,18 +155,28 @@ def near_copies(
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
+    # Sets of too different sizes can't be similar enough, whatever they hold.
+    same_size = lambda a, b: F.least(a, b) >= similarity * F.greatest(a, b)
 
     links, together = None, ALL_PAIRS
     while True:
         # Copies are like the text they were made from, texts around a shared passage like the shortest.
         crowd = open_bands.groupBy("band").agg(
-            F.max(F.struct("weight", -F.col("a"))).alias("head"), F.min(F.struct("length", "a")).alias("core"), F.count("*").alias("n")
-        ).where("n > 1").select("band", "n", (-F.col("head.col2")).alias("head"), F.col("core.a").alias("core"))
-        small = open_bands.select("band", "a").join(crowd.where(F.col("n") <= together).select("band"), "band")
-        pairs = small.join(small.withColumnRenamed("a", "b"), "band").where("a > b").select("a", "b")
+            F.max(F.struct("weight", (-F.col("a")).alias("minus_a"), "length")).alias("head"),
+            F.min(F.struct("length", "a")).alias("core"),
+            F.count("*").alias("n"),
+        ).where("n > 1").select(
+            "band", "n", (-F.col("head.minus_a")).alias("head"), F.col("core.a").alias("core"),
+            F.col("head.length").alias("head_length"), F.col("core.length").alias("core_length"),
+        )
+        small = open_bands.select("band", "a", "length").join(crowd.where(F.col("n") <= together).select("band"), "band")
+        others = small.select("band", F.col("a").alias("b"), F.col("length").alias("b_length"))
+        pairs = small.join(others, "band").where("a > b").where(same_size("length", "b_length")).select("a", "b")
         led = open_bands.join(crowd.where(F.col("n") > together), "band").where("a != head")
-        led = materialize(led.select("band", "a", "weight", "length", "head", "core"))
-        with_both = led.select("a", F.explode(F.array("head", "core")).alias("b")).where("a != b")
+        led = materialize(led.drop("n"))
+        with_both = led.where(same_size("length", "head_length")).select("a", F.col("head").alias("b")).union(
+            led.where("a != core").where(same_size("length", "core_length")).select("a", F.col("core").alias("b"))
+        )
         compared = materialize(
             pairs.union(with_both).distinct().join(left, "a").join(right, "b")
             .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common) >= similarity).alias("near"))
