@@ -1,13 +1,14 @@
-"""Remove runs of lines that other documents repeat.
+"""Remove passages of lines that stand elsewhere too.
 
-Lines are grouped into chunks whose borders depend on the lines themselves: a
-chunk ends where a rolling hash over two neighbouring lines says so.  Text
-added before a shared passage therefore moves no border inside it, and the same
-lines form the same chunks wherever they stand.
+Every two neighbouring lines are looked up in the whole corpus by a digest of
+their bytes.  A repeated passage of any length from two lines on consists of
+repeated pairs, so it is found from its first to its last line, whatever stands
+around it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,14 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import Spans, blocks, mix
+from tillroll.llm.arrays import blocks
+from tillroll.session import materialize
 
-#: One border in so many lines on average.
-LINES = 3
 
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks of two lines or more: their document, first line, end, fingerprint and text."""
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every two neighbouring lines: their document, the number of the first and a digest of both."""
     for batch in batches:
         for row, data, starts in blocks(batch["text"]):
             # A line starts at each text and after each line feed; its own feed isn't part of it.
@@ -32,36 +31,27 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end = np.append(start[1:] - 1, len(data))
             last = np.append(owner[1:] != owner[:-1], True)
             end[last] = starts[owner[last] + 1]
-            spans = Spans.of_bytes(data)
-            line = spans.span(start, end)
-            before = np.append(np.uint64(0), line[:-1])
-            first = np.append(True, last[:-1])
-            before[first] = 0
-            border = last | (mix(before * np.uint64(3) + line) % np.uint64(LINES) == 0)
-            to = np.flatnonzero(border) + 1
-            at = np.append(0, to[:-1])
-            many = to - at > 1
-            at, to = at[many], to[many]
-            raw, top = data.tobytes(), np.flatnonzero(first)
-            low, high = start[at], end[to - 1]
+            top = np.flatnonzero(np.append(True, last[:-1]))
+            at = np.flatnonzero(~last)
+            raw = data.tobytes()
+            digest = [hashlib.sha256(raw[a:b]).digest() for a, b in zip(start[at].tolist(), end[at + 1].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].take(pa.array(row + owner[at])),
                     batch["version"].take(pa.array(row + owner[at])),
                     pa.array((at - top[owner[at]]).astype(np.int32)),
-                    pa.array((to - top[owner[at]]).astype(np.int32)),
-                    pa.array(spans.span(low, high).view(np.int64)),
-                    pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary()),
+                    pa.array(digest, pa.binary()),
                 ],
-                ["doc_id", "version", "first", "end", "chunk", "bytes"],
+                ["doc_id", "version", "first", "pair"],
             )
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Drop chunks of two lines or more that occur elsewhere too, but for their first occurrence.
+    """Drop every line inside a passage of two lines or more that also stands at an earlier place.
 
-    The first occurrence is the one in the smallest id, then the first in its
-    text.  Chunks count as repeats only if all their bytes are equal.  All
+    Places are ordered by id, then by line, so the first occurrence of a line
+    always stays.  Passages are judged on the input, not on what is left, and
+    are equal if the SHA-256 digests of their neighbouring lines are.  All
     columns of ``docs`` are returned with the shortened text, plus
     ``lines_removed``.  Null texts stay null; null ids come first; rows equal in
     id and text are treated alike.
@@ -70,32 +60,31 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(
         F.col(id_col).alias("doc_id"), version.alias("version"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    chunks = texts.mapInArrow(
-        _cut, f"doc_id {docs.schema[id_col].dataType.simpleString()}, version bigint, first int, end int, chunk bigint, bytes binary"
-    )
-    place = F.struct("doc_id", "first")
-    # The least and the greatest text of a fingerprint are equal only if all are.
-    groups = chunks.groupBy("chunk").agg(
-        F.min(place).alias("keep"), F.max(place).alias("last"), F.min("bytes").alias("low"), F.max("bytes").alias("high")
+    pairs = texts.mapInArrow(
+        _pairs, f"doc_id {docs.schema[id_col].dataType.simpleString()}, version bigint, first int, pair binary"
     )
-    repeated = groups.where("keep != last and low = high").select("chunk", "keep")
+    place = F.struct("doc_id", "version", "first")
+    groups = pairs.groupBy("pair").agg(F.min(place).alias("keep"), F.max(place).alias("last"))
+    # Written out first, so that the join can split the rows of a very common pair over tasks.
+    repeated = materialize(groups.where("keep != last").select("pair", "keep"))
     cuts = (
-        chunks.drop("bytes")
-        .join(repeated, "chunk")
+        pairs.join(repeated, "pair")
         .where(~place.eqNullSafe(F.col("keep")))
         .groupBy("version")
-        .agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+        .agg(F.sort_array(F.collect_set("first")).alias("cuts"))
     )
+    # The whole row in one column: its names can't clash with those used here.
+    rows = docs.select(F.struct("*").alias("row"), version.alias("version")).join(cuts, "version", "left")
     text = F.col("row")[text_col]
-    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.exists("cuts", lambda c: (i >= c["first"]) & (i < c["end"])))
-    removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["end"] - c["first"])
-    left = F.when(F.col("cuts").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return (
-        # The whole row in one column: its names can't clash with those used here.
-        docs.select(F.struct("*").alias("row"), version.alias("version"))
-        .join(cuts, "version", "left")
-        .select(
-            *((left if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
-            F.coalesce(removed, F.lit(0)).alias("lines_removed"),
-        )
+    lines = rows.withColumn("lines", F.when(F.col("cuts").isNotNull(), F.split(text, "\n", -1)))
+    # What stays lies between the end of one repeated pair and the start of the next.
+    ends = F.concat(F.array(F.lit(-2)), "cuts")
+    nexts = F.concat("cuts", F.array(F.size("lines")))
+    between = F.zip_with(ends, nexts, lambda a, b: F.slice("lines", a + 3, F.greatest(b - a - 2, F.lit(0))))
+    kept = lines.withColumn("kept", F.flatten(between))
+    left = F.when(F.col("cuts").isNull(), text).otherwise(F.array_join("kept", "\n"))
+    removed = F.when(F.col("cuts").isNull(), 0).otherwise(F.size("lines") - F.size("kept"))
+    return kept.select(
+        *((left if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"),
+        removed.alias("lines_removed"),
     )
