@@ -87,16 +87,16 @@ def mix_sources(
     before = Window.partitionBy("mix_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         dealt.groupBy("mix_source", "_group")
-        .agg(F.ceil(F.count("*") / BLOCK_DOCS).alias("_blocks"))
-        .withColumn("_before", F.coalesce(F.sum("_blocks").over(before), F.lit(0)))
-        .drop("_blocks")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .drop("_rows")
     )
     within = Window.partitionBy("mix_source", "_group").orderBy("_order", F.col("row")[id_col])
     numbered = (
         dealt.withColumn("_row", F.row_number().over(within) - 1)
         .join(offsets, ["mix_source", "_group"])
         .join(F.broadcast(per_source), "mix_source")
-        .withColumn("_k", F.col("_before") + F.floor(F.col("_row") / BLOCK_DOCS))
+        .withColumn("_k", F.floor((F.col("_before") + F.col("_row")) / BLOCK_DOCS))
         .withColumns({"_nth": F.col("_k") % F.col("_n"), "_round": F.floor(F.col("_k") / F.col("_n"))})
         .drop("_n")
     )
