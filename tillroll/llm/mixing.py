@@ -4,8 +4,8 @@ Documents are put into blocks, each of one source.  A source with weight w has
 to deliver its k-th block between k / w and (k + 1) / w, counted in blocks of
 the whole mix.  Serving the most urgent block that is released meets all these
 deadlines, so no source is ever a whole block ahead of or behind its weight.
-The plan repeats after a fixed number of blocks, so one cycle of it is a small
-table and Spark places all blocks by joining with it.
+The plan covers the whole corpus and holds one number for each block; Spark
+places all documents by joining with it.
 """
 
 from __future__ import annotations
@@ -17,36 +17,40 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Blocks in one cycle of the plan: weights are rounded to multiples of 1 / CYCLE.
-CYCLE = 1000
+#: Weights are whole numbers that add up to about this: exact to a block over four billion blocks.
+WEIGHT_UNITS = 1 << 31
 BLOCK_DOCS = 16
 #: Documents of a source that one task numbers, about.
 NUMBERED_TOGETHER = 4000
+#: Places of a source in one row of the plan.
+PLACES = 1000
 
 
-def shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Blocks of each source in one cycle: at least one each, by largest remainder."""
-    cycle = max(cycle, 2 * len(weights))
+def units(weights: dict[str, float]) -> dict[str, int]:
+    """Weights as whole numbers, at least one each."""
     total = sum(weights.values())
-    exact = {s: (cycle - len(weights)) * w / total for s, w in sorted(weights.items())}
-    blocks = {s: 1 + int(x) for s, x in exact.items()}
-    left = cycle - sum(blocks.values())
-    for s in sorted(exact, key=lambda s: int(exact[s]) - exact[s])[:left]:
-        blocks[s] += 1
-    return blocks
+    return {s: max(1, round(w / total * WEIGHT_UNITS)) for s, w in sorted(weights.items())}
 
 
-def one_cycle(blocks: dict[str, int]) -> list[tuple[str, int]]:
-    """The source and running number of the block in each place of a cycle: earliest deadline first."""
-    cycle = sum(blocks.values())
-    releases = sorted((k * cycle // n, -(-(k + 1) * cycle // n), s, k) for s, n in blocks.items() for k in range(n))
-    ready: list[tuple[int, str, int]] = []
-    plan, at = [], 0
-    for place in range(cycle):
-        while at < len(releases) and releases[at][0] <= place:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        plan.append(heapq.heappop(ready)[1:])
+def places(weights: dict[str, int], blocks: dict[str, int]) -> dict[str, list[int]]:
+    """The place of every block of each source: of those released, the one with the earliest deadline is next."""
+    total = sum(weights.values())
+    plan: dict[str, list[int]] = {s: [] for s in blocks}
+    coming = [(0, s, 0) for s in sorted(blocks) if blocks[s]]
+    ready: list[tuple[int, str]] = []
+    place = 0
+    while coming or ready:
+        if not ready:
+            place = max(place, coming[0][0])
+        while coming and coming[0][0] <= place:
+            _, s, k = coming[0]
+            heapq.heappush(ready, (-(-(k + 1) * total // weights[s]), s))
+            if k + 1 < blocks[s]:
+                heapq.heapreplace(coming, ((k + 1) * total // weights[s], s, k + 1))
+            else:
+                heapq.heappop(coming)
+        plan[heapq.heappop(ready)[1]].append(place)
+        place += 1
     return plan
 
 
@@ -69,13 +73,16 @@ def mix_sources(
     # One row a source, as there is one weight a source.
     sizes = {r["s"]: r["count"] for r in docs.groupBy(source.alias("s")).count().collect()}
     weights = {s: (weights or {}).get(s) or math.sqrt(n) for s, n in sizes.items()}
-    blocks = shares(weights) if weights else {}
-    cycle = sum(blocks.values())
-    rows = [{"mix_source": s, "_nth": k, "_slot": i, "_n": blocks[s]} for i, (s, k) in enumerate(one_cycle(blocks))]
-    plan = docs.sparkSession.range(1).select(
-        F.inline(F.from_json(F.lit(json.dumps(rows)), "array<struct<mix_source:string,_nth:bigint,_slot:bigint,_n:bigint>>"))
-    )
-    per_source = plan.groupBy("mix_source").agg(F.first("_n").alias("_n"))
+    weight = units(weights) if weights else {}
+    total = sum(weight.values())
+    plan = places(weight, {s: -(-n // BLOCK_DOCS) for s, n in sizes.items()})
+    rows = [
+        {"mix_source": s, "_part": i // PLACES, "_places": at[i : i + PLACES], "_weight": weight[s]}
+        for s, at in plan.items()
+        for i in range(0, len(at), PLACES)
+    ]
+    plan_type = "array<struct<mix_source:string,_part:bigint,_places:array<bigint>,_weight:bigint>>"
+    planned = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), plan_type)))
 
     # Large sources are numbered in groups, by a hash of the id.
     groups = max([1, *(-(-n // NUMBERED_TOGETHER) for n in sizes.values())])
@@ -95,16 +102,14 @@ def mix_sources(
     numbered = (
         dealt.withColumn("_row", F.row_number().over(within) - 1)
         .join(offsets, ["mix_source", "_group"])
-        .join(F.broadcast(per_source), "mix_source")
         .withColumn("_k", F.floor((F.col("_before") + F.col("_row")) / BLOCK_DOCS))
-        .withColumns({"_nth": F.col("_k") % F.col("_n"), "_round": F.floor(F.col("_k") / F.col("_n"))})
-        .drop("_n")
+        .withColumn("_part", F.floor(F.col("_k") / PLACES))
     )
-    # The plan has one row for each place of a cycle.
-    return numbered.join(F.broadcast(plan), ["mix_source", "_nth"]).select(
+    # The plan has one number for each block.
+    return numbered.join(F.broadcast(planned), ["mix_source", "_part"]).select(
         *(F.col("row")[c].alias(c) for c in docs.columns if not c.startswith("mix_")),
         "mix_source",
-        F.floor(F.col("_k") * cycle / F.col("_n")).alias("mix_release"),
-        F.ceil((F.col("_k") + 1) * cycle / F.col("_n")).alias("mix_deadline"),
-        (F.col("_round") * cycle + F.col("_slot")).alias("mix_place"),
+        F.expr(f"_k * {total}L div _weight").alias("mix_release"),
+        F.expr(f"((_k + 1) * {total}L + _weight - 1) div _weight").alias("mix_deadline"),
+        F.get("_places", (F.col("_k") % PLACES).cast("int")).alias("mix_place"),
     )
