@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import find_benchmark_items
 from tillroll.llm.exact_copies import DigestIndex, exact_copies
+from tillroll.llm.fingerprints import near_fingerprints
 from tillroll.llm.language_id import LanguageModel, identify_languages
 from tillroll.llm.language_model import score_texts
 from tillroll.llm.line_chunks import remove_repeated_lines
@@ -17,6 +18,8 @@ from tillroll.llm.near_copies import near_copies
 from tillroll.llm.passages import remove_repeated_passages
 from tillroll.llm.repeats import remove_repeated_bytes
 from tillroll.llm.secret_scan import find_secrets
+from tillroll.llm.spelling import LEAST_COUNT, count_words, spelling_forms
+from tillroll.llm.vector_codes import compress_vectors
 from tillroll.session import checkpoint_root
 
 
@@ -103,3 +106,23 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/digests-{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return exact_copies(_documents(spark, tables), DigestIndex(spark, path, buckets))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding as eight codebook entries in hex, and the error that leaves."""
+    coded = compress_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """The usual spelling of each frequent word, in texts that get a few typing slips first."""
+    words = count_words(_documents(spark, tables), slip_every=199)
+    return spelling_forms(words.where(F.col("n") >= LEAST_COUNT))
+
+
+def similar_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The SimHash fingerprint of each document in hex, and the component of near ones."""
+    found = near_fingerprints(_documents(spark, tables))
+    written = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", written.alias("fingerprint"), "component_id")
