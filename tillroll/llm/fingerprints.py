@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.grouping import grouped, new_group, pieces, split_crowds, whole_groups
 from tillroll.llm.near_copies import connected
-from tillroll.session import broadcast_if_small, materialize
+from tillroll.session import materialize
 
 SHINGLE = 4
 BITS = 64
@@ -152,4 +152,4 @@ def near_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     smallest = smallest.join(classes, "fingerprint", "left").withColumn("class_id", F.coalesce("class_id", "fingerprint"))
     component = smallest.groupBy("class_id").agg(F.min("doc_id").alias("component_id"))
     of_print = smallest.select("fingerprint", "class_id").join(component, "class_id").drop("class_id")
-    return signed.join(broadcast_if_small(of_print), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return signed.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
