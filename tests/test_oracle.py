@@ -13,12 +13,13 @@ from tillroll.operators import (
     quality_sql,
     reports_sql,
     staging_sql,
+    timelines_sql,
 )
 from tillroll.plans import jobs
 
 from .oracle import compare, data_dir, duck
 
-SQL_MODULES = [staging_sql, dimensions_sql, marts_sql, quality_sql, analysis_sql, reports_sql, audit_sql, baskets_sql]
+SQL_MODULES = [staging_sql, dimensions_sql, marts_sql, quality_sql, analysis_sql, reports_sql, audit_sql, baskets_sql, timelines_sql]
 
 
 def _pairs():

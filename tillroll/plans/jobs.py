@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analysis, approx, audit, baskets, models, quality, reports, staging
+from tillroll.operators import analysis, approx, audit, baskets, models, quality, reports, staging, timelines
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import balanced_for_write, job_folder
@@ -228,6 +228,35 @@ def monthly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.monthly_returns(_model(spark, tables_dir).fact)
 
 
+# -- changes over time ---------------------------------------------------------
+
+def returns_matched_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines with the latest earlier purchase of the same product by the same buyer."""
+    return timelines.returns_matched_to_sales(_model(spark, tables_dir).fact)
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as reported at the start of every later month, late deliveries included."""
+    files = [read_transactions(spark, table_path(tables_dir, name)) for name in ("retail_lines", "late_lines")]
+    return timelines.revenue_restatements(staging.stage_transactions(timelines.kept_deliveries(*files)))
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated names of each stock code."""
+    return timelines.product_history(_model(spark, tables_dir).staged)
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers who moved between RFM segments, by month."""
+    return timelines.segment_migration(_model(spark, tables_dir).fact)
+
+
+def product_repeat_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat buyers and repeat revenue of each merchandise product."""
+    model = _model(spark, tables_dir)
+    return timelines.product_repeat_demand(model.fact, model.dim_product)
+
+
 # -- report tables -------------------------------------------------------------
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
