@@ -54,9 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = _session()
     if args.command == "build":
         from tillroll.plans.warehouse import build_warehouse
-        from tillroll.sources.lines import read_transactions
+        from tillroll.sources.lines import read_changing_lines
 
-        row = build_warehouse(spark, read_transactions(spark, args.source, args.format), args.root).first()
+        row = build_warehouse(spark, read_changing_lines(spark, args.source, args.format), args.root).first()
         print(json.dumps(row.asDict(recursive=True), default=str, indent=2))
     elif args.command == "load":
         from tillroll.plans.incremental import LineStore, MartState, load_deliveries

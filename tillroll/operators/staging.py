@@ -123,12 +123,20 @@ def line_measures(df: DataFrame) -> DataFrame:
 
 
 def stage_transactions(source: DataFrame) -> DataFrame:
-    """Raw invoice lines -> staging rows (one per source row, none dropped)."""
-    staged = line_measures(classify_lines(strip_text(coerce_types(normalize_headers(source)))))
-    extra = [c for c in staged.columns if c not in TYPED_COLUMNS and c not in _DERIVED]
-    return staged.select(*TYPED_COLUMNS, *extra, *_DERIVED)
+    """Raw invoice lines -> staging rows (one per source row, none dropped).
+
+    Further source columns pass through as they are, after the derived ones; one that
+    is named like a derived column gets ``source_`` in front.
+    """
+    lines = normalize_headers(source)
+    lines = lines.withColumnsRenamed({c: f"source_{c}" for c in _DERIVED if c in lines.columns})
+    staged = line_measures(classify_lines(strip_text(coerce_types(lines))))
+    delivery = [c for c in _DELIVERY if c in lines.columns]
+    extra = [c for c in lines.columns if c not in TYPED_COLUMNS and c not in _DELIVERY]
+    return staged.select(*TYPED_COLUMNS, *delivery, *_DERIVED, *extra)
 
 
+_DELIVERY = ["source_file", "loaded_at"]
 _DERIVED = [
     "is_cancelled",
     "is_sale",

@@ -16,7 +16,7 @@ from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import balanced_for_write, job_folder
 from tillroll.sinks.files import write_json
-from tillroll.sources.lines import read_transactions, table_path
+from tillroll.sources.lines import read_changing_lines, read_transactions, table_path
 
 
 def _model(spark: SparkSession, tables_dir: str) -> LineModel:
@@ -37,6 +37,11 @@ def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, "staging", _model(spark, tables_dir).staged)
 
 
+def stage_changing_files(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Files with differing columns as one staging table, written and read back; further columns are kept."""
+    return _published(spark, "staging", staging.stage_transactions(read_changing_lines(spark, paths, fmt)))
+
+
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source header -> model column name, one row per column that the files have."""
     return staging.header_map(spark, spark.read.parquet(table_path(tables_dir, "retail_lines")))
