@@ -8,21 +8,23 @@ Layout below a warehouse root::
     runs/<run_id>/marts/<name>            the seven marts (Parquet)
     runs/<run_id>/exports/<name>          the seven marts as CSV with header
     runs/<run_id>/metrics                 the metrics document (JSON)
-    _runs                                 one row per finished run
+    runs/<run_id>/merged-<id>/<table>     files that replace small ones of a table
+    _runs                                 one row per finished run, and one per upkeep of it
 
 A run writes only into its own new folder and is published by appending
 its row to ``_runs`` once everything is written.  Readers resolve the
 latest finished run, so a new run replaces every output of the previous
-one for its readers, and a run that stops half-way is never seen.  Old run
-folders are left for the operator's retention policy to remove.
+one for its readers, and a run that stops half-way is never seen.
+``plans.upkeep`` merges small files and removes outdated runs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,13 @@ from tillroll.session import balanced_for_write
 from tillroll.sinks.files import read_csv_mart, write_csv, write_json, write_table
 
 RUNS_TABLE = "_runs"
+RUNS_SCHEMA = (
+    "run_id string, finished_at timestamp_ntz, tables array<string>, "
+    "revision int, revised_at timestamp_ntz, files map<string,array<string>>"
+)
+#: Folders that this process has made, the only ones that it may remove.
+MADE_HERE: set[str] = set()
+
 
 def mart_order(name: str) -> list:
     """Row order of a mart when it is exported or reported: the measure,
@@ -56,8 +65,13 @@ class MartNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Run:
+    """A build's folder; ``files`` lists those of tables whose small files have been merged."""
+
     root: str
     run_id: str
+    finished_at: dt.datetime | None = None
+    revision: int = 0
+    files: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
@@ -66,31 +80,44 @@ class Run:
     def path(self, kind: str, name: str = "") -> str:
         return f"{self.folder}/{kind}/{name}".rstrip("/")
 
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A published Parquet table, such as ``staging`` or ``marts/kpi_summary``."""
+        return spark.read.parquet(*self.files.get(table, [self.path(table)]))
+
+
+def now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
 
 def new_run(root: str) -> Run:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return Run(root, f"{stamp}-{uuid.uuid4().hex[:8]}")
+    run = Run(root, f"{now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+    MADE_HERE.add(run.folder)
+    return run
 
 
 def publish(spark: SparkSession, run: Run, tables: list[str]) -> None:
-    """Record a finished run; from now on readers resolve to it."""
-    row = spark.createDataFrame(
-        [(run.run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), tables)],
-        "run_id string, finished_at timestamp_ntz, tables array<string>",
-    )
-    row.coalesce(1).write.mode("append").parquet(f"{run.root.rstrip('/')}/{RUNS_TABLE}")
+    """Record a finished run, or a revision of one; from now on readers resolve to it."""
+    row = (run.run_id, run.finished_at or now(), tables, run.revision, now(), run.files)
+    spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run.root.rstrip('/')}/{RUNS_TABLE}")
 
 
-def latest_run(spark: SparkSession, root: str) -> tuple[Run, list[str]]:
-    """The most recently finished run and the tables it published."""
+def finished_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the runs table; empty where nothing has been published."""
     try:
-        runs = spark.read.parquet(f"{root.rstrip('/')}/{RUNS_TABLE}")
-    except Exception as err:  # the runs table does not exist yet
-        raise MartNotFound(f"no finished run below {root}") from err
-    last = runs.orderBy(F.desc("finished_at"), F.desc("run_id")).first()
+        return spark.read.schema(RUNS_SCHEMA).parquet(f"{root.rstrip('/')}/{RUNS_TABLE}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUNS_SCHEMA)
+
+
+def latest_run(spark: SparkSession, root: str) -> tuple[Run, list[str]]:
+    """The most recently finished run, as last revised, and the tables it published."""
+    newest = [F.desc("finished_at"), F.desc("run_id"), F.desc_nulls_last("revision")]
+    last = finished_runs(spark, root).orderBy(*newest).first()
     if last is None:
         raise MartNotFound(f"no finished run below {root}")
-    return Run(root, last.run_id), list(last.tables)
+    return Run(root, last.run_id, last.finished_at, last.revision or 0, last.files or {}), list(last.tables)
 
 
 def load_mart(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -105,7 +132,7 @@ def load_mart(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
         raise MartNotFound(f"mart {name!r} was not published as {fmt} by run {run.run_id}")
     if fmt == "csv":
         return read_csv_mart(spark, run.path("exports", name), name)
-    return spark.read.schema(MART_SCHEMAS[name]).parquet(run.path("marts", name))
+    return spark.read.schema(MART_SCHEMAS[name]).parquet(*run.files.get(f"marts/{name}", [run.path("marts", name)]))
 
 
 def save_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, kind: str = "marts") -> Run:
@@ -137,10 +164,10 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     for entry in tables:
         kind, _, name = entry.partition("/")
         if kind in ("marts", "tables") and name:
-            spark.read.parquet(run.path(kind, name)).createOrReplaceTempView(name)
+            run.read(spark, entry).createOrReplaceTempView(name)
             names.append(name)
         elif entry == "staging":
-            spark.read.parquet(run.path("staging")).createOrReplaceTempView("raw_transactions")
+            run.read(spark, entry).createOrReplaceTempView("raw_transactions")
             names.append("raw_transactions")
     return names
 
@@ -246,7 +273,6 @@ def build_warehouse(spark: SparkSession, source: DataFrame, root: str) -> DataFr
         model.seed(name, spark.read.parquet(run.path("tables", name)))
 
     write_table(fact_transactions(model.staged, model.dim_country), run.path("tables", "fact_transactions"))
-    fact = spark.read.parquet(run.path("tables", "fact_transactions"))
     model.seed("fact", fact_lines(model.staged))
 
     marts = mart_tables(model)
