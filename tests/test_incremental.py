@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans.incremental import LineStore, MartState, load_deliveries
 from tillroll.plans.model import LineModel
-from tillroll.streaming.lines import catch_up
+from tillroll.streaming.lines import UnfinishedStream, catch_up
 
 from .helpers import source
 
@@ -96,3 +98,19 @@ def test_stream_stages_each_file_once(spark, scratch):
     assert again.store.staged().count() == 4
     quality = {r.source_file: r.source_rows for r in again.file_quality().collect()}
     assert quality == {"f1.csv": 2, "f2.csv": 2}
+
+
+def test_streams_at_the_same_time_load_everything(spark, scratch):
+    deliveries(spark).repartition("source_file", "loaded_at").write.parquet(f"{scratch}/landing")
+    run = lambda i: catch_up(spark, f"{scratch}/landing", f"{scratch}/store{i}", f"{scratch}/ckpt{i}", files_per_trigger=1)
+    with ThreadPoolExecutor(2) as pool:
+        for state in pool.map(run, range(2)):
+            assert sorted(state.monthly().collect()) == expected_monthly(spark)
+
+
+def test_files_that_the_stream_passed_over_are_an_error(spark, scratch):
+    source(spark, FILE1, "f1.csv", DAY1).write.parquet(f"{scratch}/landing")
+    catch_up(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt")
+    # Another store with the same checkpoint: the stream takes the file for done.
+    with pytest.raises(UnfinishedStream, match="f1.csv"):
+        catch_up(spark, f"{scratch}/landing", f"{scratch}/other", f"{scratch}/ckpt")

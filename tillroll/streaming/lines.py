@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.incremental import LineStore, MartState
 from tillroll.schemas import SOURCE_LINE_SCHEMA
+from tillroll.session import materialize
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 64) -> DataFrame:
@@ -65,12 +66,26 @@ def start_line_stream(
     return writer.start()
 
 
+class UnfinishedStream(RuntimeError):
+    """A stream ended although files that had landed are not in the store."""
+
+
 def catch_up(spark: SparkSession, landing: str, store_root: str, checkpoint: str, files_per_trigger: int = 64) -> MartState:
-    """Process everything landed so far, then stop; returns the mart state."""
+    """Process everything landed so far, then stop; returns the mart state.
+
+    Raises ``UnfinishedStream`` if the store lacks a file that had landed before, for
+    example because another stream with the same checkpoint took it.
+    """
+    store = LineStore(spark, store_root)
+    landed = spark.read.schema(SOURCE_LINE_SCHEMA).parquet(landing).select("source_file", "loaded_at").distinct()
+    landed = materialize(landed)
     query = start_line_stream(spark, landing, store_root, checkpoint, files_per_trigger, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    state = MartState(LineStore(spark, store_root))
+    missing = store.new_deliveries(landed).limit(5).collect()
+    if missing:
+        raise UnfinishedStream(f"landed but not loaded: {[r.source_file for r in missing]}")
+    state = MartState(store)
     state.refresh()
     return state
