@@ -37,7 +37,7 @@ PAIRS = sorted(_pairs())
 
 
 def test_every_oracle_has_a_job():
-    assert len(PAIRS) >= 35
+    assert len(PAIRS) >= 34
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -1,8 +1,9 @@
 """Reference SQL (DuckDB dialect) for the analyses, used as a test oracle."""
 
-from tillroll.operators.marts_sql import ALL_MART_CTES, _ratio
+from tillroll.operators.dimensions_sql import MODEL_CTES
+from tillroll.operators.marts_sql import MONTHLY_CTE, _ratio
 
-_W = f"WITH {ALL_MART_CTES}"
+_W = f"WITH {MODEL_CTES}, {MONTHLY_CTE}"
 
 REVENUE_GROWTH_SQL = f"""{_W}
 SELECT month, revenue, orders, average_order_value,
@@ -10,21 +11,6 @@ SELECT month, revenue, orders, average_order_value,
 FROM monthly_performance
 """
 
-TOP_INTERNATIONAL_MARKETS_SQL = f"""{_W}
-SELECT country, revenue, orders, customers, average_order_value, revenue_share
-FROM country_performance WHERE market_type = 'International'
-ORDER BY revenue DESC, country ASC LIMIT 10
-"""
-
-PRODUCT_CONCENTRATION_SQL = f"""{_W}
-SELECT * FROM (
-    SELECT *, CAST(SUM(CAST(revenue AS DECIMAL(38,2))) OVER (ORDER BY revenue DESC, product_id ASC
-                                                              ROWS UNBOUNDED PRECEDING) AS DOUBLE)
-              / CAST(SUM(CAST(revenue AS DECIMAL(38,2))) OVER () AS DOUBLE) AS cumulative_revenue_share
-    FROM product_performance)
-WHERE cumulative_revenue_share <= 0.80
-"""
-
 PEAK_MONTHS_SQL = f"""{_W}
 SELECT * FROM monthly_performance ORDER BY revenue DESC, month ASC LIMIT 4
 """

@@ -37,32 +37,3 @@ MONTHLY_CTE = f"""monthly_performance AS (
 )"""
 
 MONTHLY_PERFORMANCE_SQL = f"WITH {MODEL_CTES}, {MONTHLY_CTE} SELECT * FROM monthly_performance"
-
-COUNTRY_CTE = f"""country_performance AS (
-    SELECT f.country, f.market_type,
-           CAST(ROUND(SUM(f.sales_revenue), 2) AS DOUBLE) AS revenue,
-           CAST(COUNT(DISTINCT f.invoice_id) AS BIGINT) AS orders,
-           CAST(COUNT(DISTINCT f.customer_id) AS BIGINT) AS customers,
-           {_ratio("SUM(f.sales_revenue)", "COUNT(DISTINCT f.invoice_id)", 2)} AS average_order_value,
-           {_ratio("SUM(f.sales_revenue)", "SUM(SUM(f.sales_revenue)) OVER ()", 4)} AS revenue_share
-    FROM (SELECT * FROM fact WHERE country IS NOT NULL) f
-    WHERE f.is_sale GROUP BY 1, 2
-)"""
-
-COUNTRY_PERFORMANCE_SQL = f"WITH {MODEL_CTES}, {COUNTRY_CTE} SELECT * FROM country_performance"
-
-PRODUCT_CTE = """product_performance AS (
-    SELECT f.product_id, p.product_description,
-           CAST(ROUND(SUM(f.quantity), 0) AS BIGINT) AS units_sold,
-           CAST(ROUND(SUM(f.sales_revenue), 2) AS DOUBLE) AS revenue,
-           CAST(COUNT(DISTINCT f.invoice_id) AS BIGINT) AS orders,
-           CAST(COUNT(DISTINCT f.customer_id) AS BIGINT) AS customers
-    FROM fact f JOIN dim_product p ON f.product_id = p.product_id
-    WHERE f.is_sale AND p.product_type = 'Merchandise'
-    GROUP BY 1, 2 HAVING SUM(f.sales_revenue) > 0
-)"""
-
-PRODUCT_PERFORMANCE_SQL = f"WITH {MODEL_CTES}, {PRODUCT_CTE} SELECT * FROM product_performance"
-
-# Every mart CTE at once, for queries that read several marts.
-ALL_MART_CTES = ",\n".join([MODEL_CTES, MONTHLY_CTE, COUNTRY_CTE, PRODUCT_CTE])

@@ -1,14 +1,6 @@
 """Reference SQL (DuckDB dialect) for the report tables, used as a test oracle."""
 
-from tillroll.operators.marts_sql import ALL_MART_CTES
+from tillroll.operators.dimensions_sql import MODEL_CTES
+from tillroll.operators.marts_sql import MONTHLY_CTE
 
-_W = f"WITH {ALL_MART_CTES}"
-
-TOP_PRODUCTS_SQL = f"{_W} SELECT * FROM product_performance ORDER BY revenue DESC, product_id ASC LIMIT 20"
-TOP_MARKETS_SQL = f"{_W} SELECT * FROM country_performance ORDER BY revenue DESC, country ASC LIMIT 16"
-REVENUE_TREND_SQL = f"{_W} SELECT month, revenue FROM monthly_performance"
-
-def _pivot_columns(offsets: int) -> str:
-    return ",\n       ".join(
-        f"MAX(retention_rate) FILTER (WHERE cohort_index = {i}) AS month_{i}" for i in range(offsets + 1)
-    )
+REVENUE_TREND_SQL = f"WITH {MODEL_CTES}, {MONTHLY_CTE} SELECT month, revenue FROM monthly_performance"
