@@ -77,25 +77,49 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class Spans:
-    """Fingerprints of any span of a sequence of 64-bit values."""
+    """Fingerprints of any span of a sequence of 64-bit values.
+
+    Two letters in certain regular orders add up alike whatever the base is, so
+    spans of bytes also add up scrambled values of every eight bytes in a row.
+    """
 
     def __init__(self, values: np.ndarray):
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _power(_BASE, len(values)), out=self.sums[1:])
+        self.sums = self._sums(values)
+        self.runs: np.ndarray | None = None
+
+    @staticmethod
+    def _sums(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+        return sums
 
     @classmethod
     def of_bytes(cls, data: np.ndarray) -> Spans:
-        return cls(_BYTE_VALUE[data])
+        spans = cls(_BYTE_VALUE[data])
+        run = data.astype(np.uint64)
+        for width in (1, 2, 4):
+            run = run[:-width] | (run[width:] << np.uint64(8 * width))
+        spans.runs = cls._sums(mix(run + np.uint64(_BASE)))
+        return spans
 
     def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * _power(_INVERSE, len(self.sums))[start])
+        total, shift = self.sums[end] - self.sums[start], _power(_INVERSE, len(self.sums))[start]
+        if self.runs is None:
+            return mix(total * shift)
+        long = np.flatnonzero(end - start >= 8)
+        found = total * shift
+        found[long] ^= mix((self.runs[end[long] - 7] - self.runs[start[long]]) * shift[long])
+        return mix(found)
 
     def every(self, length: int) -> np.ndarray:
         """The fingerprint of the ``length`` values from each position on."""
         n = len(self.sums) - length
         if n <= 0:
             return np.zeros(0, np.uint64)
-        return mix((self.sums[length:] - self.sums[:n]) * _power(_INVERSE, n))
+        found = (self.sums[length:] - self.sums[:n]) * _power(_INVERSE, n)
+        if self.runs is not None and length >= 8:
+            found ^= mix((self.runs[length - 7 :] - self.runs[:n]) * _power(_INVERSE, n))
+        return mix(found)
 
 
 class Words:

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import blocks
 from tillroll.session import materialize
 
+#: Letters and digits that two lines must hold to count as a passage; closing brackets and blank lines repeat everywhere.
+LEAST_LETTERS = 16
+_IS_LETTER = np.array([chr(x).isalnum() and x < 128 or x >= 128 for x in range(256)])
+
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every two neighbouring lines: their document, the number of the first and a digest of both."""
@@ -33,6 +37,8 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             end[last] = starts[owner[last] + 1]
             top = np.flatnonzero(np.append(True, last[:-1]))
             at = np.flatnonzero(~last)
+            letters = np.append(0, np.cumsum(_IS_LETTER[data]))
+            at = at[letters[end[at + 1]] - letters[start[at]] >= LEAST_LETTERS]
             raw = data.tobytes()
             digest = [hashlib.sha256(raw[a:b]).digest() for a, b in zip(start[at].tolist(), end[at + 1].tolist())]
             yield pa.RecordBatch.from_arrays(
@@ -50,7 +56,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Drop every line inside a passage of two lines or more that also stands at an earlier place.
 
     Places are ordered by id, then by line, so the first occurrence of a line
-    always stays.  Passages are judged on the input, not on what is left, and
+    always stays.  Two lines with fewer than ``LEAST_LETTERS`` letters and digits
+    are no passage.  Passages are judged on the input, not on what is left, and
     are equal if the SHA-256 digests of their neighbouring lines are.  All
     columns of ``docs`` are returned with the shortened text, plus
     ``lines_removed``.  Null texts stay null; null ids come first; rows equal in

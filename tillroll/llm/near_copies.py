@@ -11,22 +11,23 @@ in a band of registers are candidates, and their whole shingle sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import Spans, Words, blocks, mix, run_starts
+from tillroll.llm.grouping import grouped, new_group, whole_groups
 from tillroll.session import materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-#: Texts in a band that are all compared with each other; larger groups are compared with two of them.
-ALL_PAIRS = 8
-#: The same for groups that agree in two bands.
-ALL_PAIRS_OF_TWO = 64
+#: Texts of a band that one task holds; larger bands are compared in blocks of this size.
+CROWD = 1024
 _BITS = np.uint64(40)
 
 
@@ -114,6 +115,77 @@ def connected(links: DataFrame) -> DataFrame:
             return label
 
 
+def _links_to_centres(shared: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of texts with the most central and the shortest text of each band: copies are like the one, cuttings like the other."""
+    centres = shared.groupBy("band").agg(
+        F.max(F.struct("weight", (-F.col("a")).alias("minus_a"), "length")).alias("head"), F.min(F.struct("length", "a")).alias("core")
+    )
+    centre = lambda a, length: F.struct(a.alias("b"), length.alias("b_length"))
+    both = F.array(centre(-F.col("head.minus_a"), F.col("head.length")), centre(F.col("core.a"), F.col("core.length")))
+    size = F.col("length"), F.col("b_length")
+    # Sets of too different sizes can't be similar enough, whatever they hold.
+    pairs = (
+        shared.join(centres, "band").select("a", "length", F.explode(both).alias("c")).select("a", "length", "c.*")
+        .where(F.col("a") != F.col("b")).where(F.least(*size) >= similarity * F.greatest(*size)).select("a", "b").distinct()
+    )
+    other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("of_b"))
+    common = F.size(F.array_intersect("shingles", "of_b"))
+    all_of_both = F.size("shingles") + F.size("of_b") - common
+    return materialize(pairs.join(sets, "a").join(other, "b").where(common >= similarity * all_of_both).select("a", "b"))
+
+
+def _other_links(shared: DataFrame, sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Links between classes that meet in a band: all their texts are compared there, until they are one class."""
+    rows = shared.select("band", "a").join(classes, F.col("a") == F.col("node"), "left")
+    rows = materialize(rows.select("band", "a", F.coalesce("class_id", "a").alias("class_id")))
+    open_ = rows.groupBy("band").agg(
+        (F.min("class_id") != F.max("class_id")).alias("open"), F.ceil(F.count("*") / CROWD).cast("int").alias("blocks")
+    )
+    rows = rows.join(open_.where("open").drop("open"), "band")
+    # Texts of a larger band are dealt into blocks, and every two blocks meet.
+    block = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
+    meets = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.struct(F.least(i, block), F.greatest(i, block))))
+    rows = rows.select("band", "a", "class_id", meets.alias("pair")).select("band", "a", "class_id", F.hash("pair").alias("pair"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["band", "pair"], 2 * CROWD):
+            cuts = [*np.flatnonzero(new_group(table, ["band", "pair"])).tolist(), table.num_rows]
+            for begin, end in pairwise(cuts):
+                group = table.slice(begin, end - begin).combine_chunks()
+                shingles, ids = group["shingles"].combine_chunks(), group["a"].to_numpy()
+                left, right = alike(shingles, group["class_id"].to_numpy(), similarity)
+                yield pa.RecordBatch.from_pydict({"a": ids[left], "b": ids[right]})
+
+    return grouped(rows.join(sets, "a"), ["band", "pair"]).mapInArrow(compare, "a bigint, b bigint")
+
+
+def alike(sets: pa.ListArray, classes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar sets that join all the classes which any such pair joins."""
+    size = pc.list_value_length(sets).to_numpy(zero_copy_only=False).astype(np.int64)
+    start = np.cumsum(size) - size
+    names, element = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    label = np.unique(classes, return_inverse=True)[1]
+    largest = np.bincount(label).argmax()
+    held, left, right = np.zeros(len(names), bool), [], []
+    # The largest class is compared with the others from their side.
+    for i in np.flatnonzero(label != largest):
+        other = (label != label[i]) & (np.minimum(size, size[i]) >= similarity * np.maximum(size, size[i]))
+        if not other.any():
+            continue
+        own = element[start[i] : start[i] + size[i]]
+        held[own] = True
+        common = np.add.reduceat(held[element], start, dtype=np.int64)
+        held[own] = False
+        near = np.flatnonzero(other & (common >= similarity * (size + size[i] - common)))
+        if len(near):
+            joined, first = np.unique(label[near], return_index=True)
+            left += [i] * len(first)
+            right += near[first].tolist()
+            together = np.append(joined, label[i])
+            label[np.isin(label, together)] = largest if largest in together else label[i]
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
 def near_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -121,9 +193,8 @@ def near_copies(
 
     Two texts are linked when their lower-cased five-word shingles, with their
     counts, have a Jaccard similarity of ``similarity`` or more, and a class is
-    what links connect.  In a crowded band a text is compared with the most central
-    and the shortest text until it has a link; further links are only looked for in
-    its smaller bands.  Returns one row per input row: ``doc_id, class_id`` (the
+    what links connect.  All texts that share a band are compared unless
+    other links have put them into one class.  Returns one row per input row: ``doc_id, class_id`` (the
     smallest id of the class), ``class_size``.  Equal texts are always in one
     class, null and empty ones included; texts without words are near to
     equal texts only.  A null id joins
@@ -146,61 +217,15 @@ def near_copies(
     no_words = F.sha2(F.lit(""), 256)
     bands = distinct.where(F.col("digest") != no_words).select("a", "length", F.explode("bands").alias("band"))
     crowd = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    open_bands = bands.join(crowd, "band")
+    shared = bands.join(crowd, "band")
     # How many texts it shares bands with: the text that others were made from has the most.
-    weight = open_bands.groupBy("a").agg(F.sum("n").alias("weight"))
-    open_bands = materialize(open_bands.drop("n").join(weight, "a"))
-    asked = open_bands.select(F.col("a").alias("doc_id")).distinct()
-    sets = materialize(texts.join(asked, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<int>"))
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    # Sets of too different sizes can't be similar enough, whatever they hold.
-    same_size = lambda a, b: F.least(a, b) >= similarity * F.greatest(a, b)
-
-    links, together = None, ALL_PAIRS
-    while True:
-        # Copies are like the text they were made from, texts around a shared passage like the shortest.
-        crowd = open_bands.groupBy("band").agg(
-            F.max(F.struct("weight", (-F.col("a")).alias("minus_a"), "length")).alias("head"),
-            F.min(F.struct("length", "a")).alias("core"),
-            F.count("*").alias("n"),
-        ).where("n > 1").select(
-            "band", "n", (-F.col("head.minus_a")).alias("head"), F.col("core.a").alias("core"),
-            F.col("head.length").alias("head_length"), F.col("core.length").alias("core_length"),
-        )
-        small = open_bands.select("band", "a", "length").join(crowd.where(F.col("n") <= together).select("band"), "band")
-        others = small.select("band", F.col("a").alias("b"), F.col("length").alias("b_length"))
-        pairs = small.join(others, "band").where("a > b").where(same_size("length", "b_length")).select("a", "b")
-        led = open_bands.join(crowd.where(F.col("n") > together), "band").where("a != head")
-        led = materialize(led.drop("n"))
-        with_both = led.where(same_size("length", "head_length")).select("a", F.col("head").alias("b")).union(
-            led.where("a != core").where(same_size("length", "core_length")).select("a", F.col("core").alias("b"))
-        )
-        compared = materialize(
-            pairs.union(with_both).distinct().join(left, "a").join(right, "b")
-            .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common) >= similarity).alias("near"))
-        )
-        near = compared.where("near").select("a", "b")
-        links = near if links is None else links.union(near)
-        # Texts that have found none like them go on among themselves.
-        linked = near.select("a").union(near.select(F.col("b").alias("a"))).distinct()
-        alone = led.where("a != core").join(linked, "a", "left_anti")
-        open_bands = materialize(alone.select("band", "a", "weight", "length"))
-        if open_bands.isEmpty():
-            break
-        if together > ALL_PAIRS:
-            # What is left is unlike its centre: few texts, compared in ever larger groups.
-            together *= 4
-        else:
-            # Crowds of texts that share a passage but little else.  Near copies agree in two
-            # bands as well (99.7% of pairs at the bound, more above), the others rarely do.
-            together = ALL_PAIRS_OF_TWO
-            more = bands.join(open_bands.select("a").distinct(), "a", "left_semi").select("a", F.col("band").alias("two"))
-            open_bands = materialize(
-                open_bands.join(more, "a").where("band != two")
-                .select(F.xxhash64(F.least("band", "two"), F.greatest("band", "two")).alias("band"), "a", "weight", "length").distinct()
-            )
+    weight = shared.groupBy("a").agg(F.sum("n").alias("weight"))
+    shared = materialize(shared.drop("n").join(weight, "a"))
+    asked = shared.select(F.col("a").alias("doc_id")).distinct()
+    sets = texts.join(asked, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id bigint, shingles array<int>")
+    sets = materialize(sets.withColumnRenamed("doc_id", "a"))
+    links = _links_to_centres(shared, sets, similarity)
+    links = materialize(links.union(_other_links(shared, sets, connected(links), similarity)))
     classes = connected(links)
     of_text = distinct.join(classes, distinct["a"] == classes["node"], "left").select(
         "digest", F.coalesce("class_id", "a").alias("class_id")
