@@ -4,6 +4,9 @@ Run ``run(spark, tables)`` for the whole pipeline, or call the functions of
 ``STAGES`` one by one with the output of the one before.  Stages write below the
 shared folder in ``spark.checkpoint.dir``, so a lost executor costs its own tasks
 only.  All stages but the last return the columns of ``documents``.
+
+Null texts count as empty ones.  Rows are dropped by id: those that share an id
+go or stay together, and rows without an id always stay.
 """
 
 from __future__ import annotations
@@ -22,8 +25,14 @@ from tillroll.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a letter, and those of which no language has half the words."""
-    found = identify_languages(docs, LanguageModel(docs))
+    """Drop documents without a letter, and those of which no language has half the words.
+
+    All stay where no document names its language, as there is nothing to learn from.
+    """
+    model = LanguageModel(docs)
+    if not model.langs:
+        return docs
+    found = identify_languages(docs, model)
     rejected = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5))
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
