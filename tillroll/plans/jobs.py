@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analysis, approx, audit, baskets, models, quality, reports, staging, timelines
+from tillroll.operators import analysis, approx, audit, baskets, models, planning, quality, reports, staging, timelines
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
 from tillroll.session import balanced_for_write, job_folder
@@ -445,6 +445,17 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.product_recommendations(_model(spark, tables_dir).fact)
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each known buyer is expected to bring in the next twelve months."""
+    return planning.customer_lifetime_value(_model(spark, tables_dir).fact)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each merchandise product expected in each of the next four weeks."""
+    model = _model(spark, tables_dir)
+    return planning.product_demand_forecast(model.fact, model.dim_product)
+
+
 def basket_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.basket_size_profile(_model(spark, tables_dir).fact)
 
