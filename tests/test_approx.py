@@ -1,5 +1,7 @@
 """Approximate aggregates and samples against exact computations."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,30 +88,37 @@ def test_sample_keeps_whole_invoices(spark, model):
     assert 0.5 * 0.01 * invoices <= len(chosen) <= 1.5 * 0.01 * invoices + 5
 
 
-def test_sample_stratum_sizes(spark):
-    # Made-up fact rows: 30,000 single-line invoices in two countries.
-    rows = spark.range(30000).select(
+def test_sample_stratum_sizes(spark, model):
+    # Made-up invoices: countries of any size, and lines that name no country.
+    rows = spark.range(33000).select(
         F.format_string("%07d", "id").alias("invoice_id"),
-        F.when(F.col("id") % 3 == 0, F.lit("France")).otherwise(F.lit("United Kingdom")).alias("country"),
-        F.lit(1).alias("x"),
-    )
-    countries = spark.createDataFrame([(1, "France", "International"), (2, "United Kingdom", "Domestic")],
-                                      "country_key bigint, country string, market_type string")
-    fact = rows.select(
-        "invoice_id", F.lit(None).cast("timestamp_ntz").alias("invoice_date"), F.lit(1).cast("bigint").alias("customer_id"),
-        F.lit("1").alias("product_id"), "country", F.lit(1).cast("decimal(18,3)").alias("quantity"),
-        F.lit(1).cast("decimal(18,4)").alias("unit_price"), F.lit(1).cast("decimal(37,7)").alias("sales_revenue"),
-    )
-    sample = approx.sample_invoices(fact, countries)
-    sizes = {r.country_key: r["count"] for r in sample.groupBy("country_key").count().collect()}
-    assert abs(sizes[2] - 200) <= 20 and abs(sizes[1] - 100) <= 10
+        F.expr("case when id < 20000 then 'United Kingdom' when id < 30000 then 'France' when id < 30150 then 'Malta' "
+               "when id < 30160 then 'Peru' end").alias("country"),
+    )
+    names = ["France", "Malta", "Peru", "United Kingdom"]
+    countries = spark.createDataFrame(list(enumerate(names, 1)), "country_key bigint, country string")
+    blank = rows.withColumn("country", F.lit(None).cast("string"))
+    others = {c: F.lit(None).cast(model.fact.schema[c].dataType) for c in model.fact.columns if c not in rows.columns}
+    fact = rows.union(blank).withColumns(others)
+    of = {r.invoice_id: r.country for r in rows.collect()}
+    small = 0
+    for seed in range(12):
+        lines = approx.sample_invoices(fact, countries, seed=seed).collect()
+        assert len(lines) == 2 * len({r.invoice_id for r in lines})
+        sizes = Counter(of[i] for i in {r.invoice_id for r in lines})
+        for country, n in (("United Kingdom", 20000), ("France", 10000), ("Malta", 150), ("Peru", 10), (None, 2840)):
+            assert abs(sizes[country] - 0.01 * n) <= 1
+        small += sizes["Malta"]
+    assert 12 < small < 24
 
 
 def test_country_share_close_on_big_countries(spark):
     model = LineModel.from_tables(spark, data_dir("sf0.1"))
     exact = {r.country: r.revenue_share for r in model.country_performance.collect()}
-    sample = approx.sample_invoices(model.fact, model.dim_country, fraction=0.05)
-    est = {r.country: r.approx_share for r in approx.approx_country_share(sample, model.dim_country).collect()}
-    for country, share in exact.items():
-        if share >= 0.05:
-            assert abs(est.get(country, 0.0) - share) <= 0.05, (country, share, est.get(country))
+    invoices = approx.invoice_values(model.fact).checkpoint()
+    missed = 0
+    for seed in range(40):
+        est = {r.country: r.approx_share for r in approx.approx_country_share(invoices, seed=seed).collect()}
+        assert abs(sum(est.values()) - 1) < 1e-9
+        missed += any(abs(est.get(c, 0.0) - share) > 0.02 for c, share in exact.items() if share >= 0.05)
+    assert missed <= 2

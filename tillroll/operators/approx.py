@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
+from tillroll.operators.ranking import with_row_numbers
 from tillroll.session import broadcast_if_small
 
 # HLL sketch size 2^14 registers: about 0.8% relative standard error, and
@@ -117,63 +118,47 @@ def invoice_draw(invoice: str = "invoice_id", seed: int = 42):
     return bits.cast("double") / F.lit(float(1 << 53))
 
 
-NULL_STRATUM = "\u0000"
-
-
-def sample_invoices(
-    fact: DataFrame,
-    countries: DataFrame,
-    fraction: float = 0.01,
-    seed: int = 42,
-    accuracy: int = 100_000,
-) -> DataFrame:
+def sample_invoices(fact: DataFrame, countries: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Whole invoices sampled at ``fraction`` within each country.
 
-    Each invoice gets a seeded draw; within its stratum (its smallest line
-    country, null its own stratum) it is kept when the draw is at most the
-    stratum's ``fraction`` quantile of draws (or below ``fraction`` itself
-    in a stratum too small to expect one sampled invoice).  The quantile makes each
-    stratum's sample size close to fraction x invoices (rank error below
-    n / accuracy), which a plain coin flip per invoice would not.  Lines are
-    first cut to the draws below the largest threshold, so only about
-    ``fraction`` of the lines take part in the final join.
+    An invoice belongs to the first country by name on its lines, or to none.  Of a
+    country's n invoices those with the smallest seeded draws are taken: ``fraction`` x n
+    of them, rounded up or down by a draw of the country's own, so that each
+    invoice has the same chance in a country of any size.
     """
-    draw = invoice_draw(seed=seed)
-    invoices = fact.groupBy("invoice_id").agg(
-        F.min(F.coalesce(F.col("country"), F.lit(NULL_STRATUM))).alias("stratum")
-    ).withColumn("draw", draw)
-    # Strata too small to hold one expected invoice use the draw itself.
-    thresholds = invoices.groupBy("stratum").agg(
-        F.when(
-            F.count(F.lit(1)) * fraction >= 1, F.percentile_approx("draw", fraction, accuracy)
-        ).otherwise(F.lit(fraction)).alias("threshold")
-    )
-    chosen = invoices.join(broadcast_if_small(thresholds), "stratum").where(F.col("draw") <= F.col("threshold"))
-    ceiling = thresholds.agg(F.max("threshold").alias("_ceiling"))
-    candidates = fact.withColumn("_draw", draw).crossJoin(F.broadcast(ceiling)).where(
-        F.col("_draw") <= F.col("_ceiling")
-    )
-    sampled = candidates.join(chosen.select("invoice_id"), "invoice_id", "left_semi")
+    invoices = fact.groupBy("invoice_id").agg(F.coalesce(F.min("country"), F.lit("")).alias("_country"))
+    order = [F.col("_country"), F.col("_draw"), F.col("invoice_id")]
+    drawn = with_row_numbers(invoices.withColumn("_draw", invoice_draw(seed=seed)), order=order, name="_place")
+    # One row a country: how many to take, and where its places begin.
+    up = invoice_draw("_country", seed)
+    sizes = drawn.groupBy("_country").agg(F.min("_place").alias("_first"), F.floor(F.count("*") * fraction + up).alias("_taken"))
+    chosen = drawn.join(broadcast_if_small(sizes), "_country").where(F.col("_place") - F.col("_first") < F.col("_taken"))
     keys = broadcast_if_small(countries.select("country", "country_key"))
-    return sampled.join(keys, "country", "left").select(
+    return fact.join(chosen.select("invoice_id"), "invoice_id", "left_semi").join(keys, "country", "left").select(
         "invoice_id", "invoice_date", "customer_id", "product_id", "country_key",
         "quantity", "unit_price", "sales_revenue",
-    )
+    )
 
 
-def approx_country_share(sample: DataFrame, countries: DataFrame) -> DataFrame:
-    """Revenue share per country estimated from a sample of whole invoices.
+def invoice_values(fact: DataFrame) -> DataFrame:
+    """Per sale invoice with a country: its revenue, whole and by country."""
+    sales = fact.where(F.col("is_sale") & F.col("country").isNotNull())
+    parts = sales.groupBy("invoice_id", "country").agg(F.sum("sales_revenue").cast("double").alias("value"))
+    return parts.groupBy("invoice_id").agg(F.sum("value").alias("total"), F.collect_list(F.struct("country", "value")).alias("parts"))
 
-    The sample keeps the same fraction in every country, so shares of the
-    sampled revenue estimate the shares of the whole.
+
+def approx_country_share(invoices: DataFrame, fraction: float = 0.05, least: int = 5_000, seed: int = 42) -> DataFrame:
+    """Revenue share per country estimated from a few of the ``invoices`` of ``invoice_values``.
+
+    An invoice's chance grows with its value and is certain for very large ones; the
+    others stand for all of their size.  At most ``fraction`` of the invoices or ``least``
+    are taken, whichever is more, and the error shrinks with the root of that number.
     """
-    per_key = (
-        sample.where(F.col("country_key").isNotNull())
-        .groupBy("country_key")
-        .agg(F.sum("sales_revenue").alias("_revenue"))
-    )
-    named = per_key.join(broadcast_if_small(countries.select("country_key", "country")), "country_key")
-    total = F.sum("_revenue").over(Window.partitionBy())
-    return named.where(F.col("_revenue") > 0).select(
-        "country", (F.col("_revenue").cast("double") / total.cast("double")).alias("approx_share")
-    )
+    # Aim a little lower, as the number taken varies.
+    number = 0.95 * F.greatest(F.count("*") * fraction, F.lit(least))
+    step = invoices.agg((F.sum("total") / number).alias("_step"))
+    chance = F.least(F.col("total") / F.col("_step"), F.lit(1.0))
+    taken = invoices.crossJoin(F.broadcast(step)).where(invoice_draw(seed=seed) < chance)
+    parts = taken.select(F.explode("parts").alias("part"), chance.alias("_chance"))
+    shares = parts.groupBy("part.country").agg(F.sum(F.col("part.value") / F.col("_chance")).alias("_revenue"))
+    return shares.select("country", (F.col("_revenue") / F.sum("_revenue").over(Window.partitionBy())).alias("approx_share"))

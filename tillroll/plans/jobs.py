@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import analysis, approx, audit, baskets, models, planning, quality, reports, staging, timelines
 from tillroll.plans import incremental, insights, warehouse
 from tillroll.plans.model import LineModel, catalogue
-from tillroll.session import balanced_for_write, job_folder
+from tillroll.session import balanced_for_write, job_folder, materialize
 from tillroll.sinks.files import write_json
 from tillroll.sources.lines import read_changing_lines, read_transactions, table_path
 
@@ -23,6 +23,13 @@ def _model(spark: SparkSession, tables_dir: str) -> LineModel:
     return LineModel.from_tables(spark, tables_dir)
 
 
+def _staged_model(spark: SparkSession, tables_dir: str) -> LineModel:
+    """A model on lines staged once, for jobs that read them many times."""
+    model = _model(spark, tables_dir)
+    model.seed("staged", materialize(balanced_for_write(model.staged)))
+    return model
+
+
 def _published(spark: SparkSession, name: str, df: DataFrame, kind: str = "tables") -> DataFrame:
     """Write ``df`` as this job's table (a new published run) and read it back."""
     run = warehouse.save_tables(spark, {name: balanced_for_write(df)}, job_folder(spark, name), kind)
@@ -320,7 +327,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the seven marts as CSV in a new published run; report rows written."""
-    marts = warehouse.mart_tables(_model(spark, tables_dir))
+    marts = warehouse.mart_tables(_staged_model(spark, tables_dir))
     run = warehouse.new_run(job_folder(spark, "export_marts_csv"))
     report = warehouse.export_marts_csv(spark, marts, run.path("exports"))
     written = report.collect()
@@ -330,15 +337,16 @@ def export_marts_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics document, written as JSON and read back from the file."""
-    marts = warehouse.mart_tables(_model(spark, tables_dir))
+    model = _staged_model(spark, tables_dir)
+    checks = quality.data_quality(model.staged, model.fact, model.dim_customer, model.dim_product)
     folder = job_folder(spark, "metrics_document", fresh=True)
-    write_json(warehouse.metrics_document(marts["kpi_summary"], marts["data_quality"]), folder)
+    write_json(warehouse.metrics_document(model.kpi_summary, checks), folder)
     return spark.read.schema(warehouse.METRICS_SCHEMA).options(**warehouse.JSON_FIELD_OPTIONS).json(folder)
 
 
 def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The workbook payload, written as JSON lines partitioned by section."""
-    bundle = warehouse.report_bundle(warehouse.mart_tables(_model(spark, tables_dir)))
+    bundle = warehouse.report_bundle(warehouse.mart_tables(_staged_model(spark, tables_dir)))
     folder = job_folder(spark, "report_bundle", fresh=True)
     write_json(bundle, folder, partition_by="section")
     return spark.read.schema("row_number bigint, row_json string, section string").json(folder).select(
@@ -354,7 +362,7 @@ def load_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.insights(warehouse.mart_tables(_model(spark, tables_dir)))
+    return insights.insights(warehouse.mart_tables(_staged_model(spark, tables_dir)))
 
 
 # -- incremental loading -----------------------------------------------------
@@ -404,8 +412,8 @@ def sample_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _model(spark, tables_dir)
-    return approx.approx_country_share(approx.sample_invoices(model.fact, model.dim_country), model.dim_country)
+    invoices = materialize(approx.invoice_values(_model(spark, tables_dir).fact))
+    return approx.approx_country_share(invoices)
 
 
 # -- market baskets ------------------------------------------------------------
