@@ -3,6 +3,8 @@
 Commands
   build     --source PATH [--format parquet|csv] --root ROOT
             Full batch build: staging, star schema, marts, checks, exports.
+  maintain  --root ROOT
+            Merge small files of the latest build; print the folders of outdated builds.
   load      --source PATH --root ROOT
             Merge new delivered files into an incremental store and refresh marts.
   stream    --landing DIR --root ROOT [--once]
@@ -35,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     build.add_argument("--source", required=True, nargs="+")
     build.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     build.add_argument("--root", required=True)
+    maintain = sub.add_parser("maintain")
+    maintain.add_argument("--root", required=True)
     load = sub.add_parser("load")
     load.add_argument("--source", required=True, nargs="+")
     load.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -58,6 +62,11 @@ def main(argv: list[str] | None = None) -> None:
 
         row = build_warehouse(spark, read_changing_lines(spark, args.source, args.format), args.root).first()
         print(json.dumps(row.asDict(recursive=True), default=str, indent=2))
+    elif args.command == "maintain":
+        from tillroll.plans.upkeep import maintain_warehouse, outdated_folders
+
+        maintain_warehouse(spark, args.root).show(truncate=False)
+        print("\n".join(outdated_folders(spark, args.root)))
     elif args.command == "load":
         from tillroll.plans.incremental import LineStore, MartState, load_deliveries
         from tillroll.sources.lines import read_transactions
