@@ -23,3 +23,9 @@ def test_source_is_read_once(spark, monkeypatch, job):
 def test_metrics_need_no_rfm_ranking(spark, monkeypatch):
     monkeypatch.setattr(LineModel, "rfm_segments", property(lambda self: pytest.fail("the ranking isn't part of the document")))
     assert jobs.metrics_document(spark, data_dir("sf0.001")).count() == 1
+
+
+def test_quality_checks_scan_the_source_four_times(spark):
+    # Once for the source counts, once for the fact, and once for each dimension.
+    plan = jobs.data_quality(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 4

@@ -7,9 +7,6 @@ summary size, never by the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,52 +61,17 @@ def approx_rfm_quintile_edges(metrics: DataFrame, accuracy: int = PERCENTILE_ACC
     )
 
 
-def _partition_summary(counters: int):
-    """Per-partition heavy-hitter summary that never underestimates.
-
-    Keeps at most ``counters`` codes with counts; any code not kept occurred
-    at most ``floor`` times in the partition.  Emits (code, count - floor)
-    for kept codes and one (None, floor) row, so that summing over
-    partitions gives count(code) <= estimate <= count(code) + sum of floors.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        floor = 0
-        for batch in batches:
-            counts = batch["product_id"].value_counts()
-            merged = kept.add(counts, fill_value=0).astype("int64")
-            # Codes missing from one side count as that side's floor.
-            only_new = merged.index.difference(kept.index)
-            merged.loc[only_new] += floor
-            if len(merged) > counters:
-                merged = merged.sort_values(ascending=False)
-                floor = max(floor, int(merged.iloc[counters]))
-                merged = merged.iloc[:counters]
-            kept = merged
-        rows = pd.DataFrame({"product_id": kept.index.astype(object), "excess": (kept - floor).astype("int64")})
-        yield pd.concat([rows, pd.DataFrame({"product_id": [None], "excess": [floor]})], ignore_index=True)
-
-    return summarise
-
-
-def approx_top_products(fact: DataFrame, n: int = 50, counters: int = 5_000) -> DataFrame:
+def approx_top_products(fact: DataFrame, n: int = 50, counters: int = 10_000) -> DataFrame:
     """Stock codes on the most sale lines, in one bounded-memory pass.
 
-    Each task keeps at most ``counters`` codes; the merged estimate never
-    undercounts and overcounts by at most the sum of the per-task floors
-    (about 2 x lines / counters), so every code above that share is found.
+    The frequent-items sketch keeps at most ``counters`` codes.  An estimate never
+    undercounts and overcounts by at most 3.5 / ``counters`` of the lines, so every
+    code above that share is found.
     """
-    codes = fact.where(F.col("is_sale") & F.col("product_id").isNotNull()).select("product_id")
-    summaries = codes.mapInPandas(_partition_summary(counters), "product_id string, excess bigint")
-    floors = summaries.where(F.col("product_id").isNull()).agg(F.coalesce(F.sum("excess"), F.lit(0)).alias("_floor"))
-    candidates = summaries.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.sum("excess").alias("_excess")
-    )
-    estimates = candidates.crossJoin(F.broadcast(floors)).select(
-        "product_id", (F.col("_excess") + F.col("_floor")).cast("bigint").alias("approx_lines")
-    )
-    return estimates.orderBy(F.desc("approx_lines"), F.asc("product_id")).limit(n)
+    codes = fact.where(F.col("is_sale") & F.col("product_id").isNotNull())
+    top = codes.agg(F.expr(f"approx_top_k(product_id, {n}, {counters})").alias("top"))
+    found = top.select(F.inline("top")).select(F.col("item").alias("product_id"), F.col("count").alias("approx_lines"))
+    return found.orderBy(F.desc("approx_lines"), F.asc("product_id"))
 
 
 def invoice_draw(invoice: str = "invoice_id", seed: int = 42):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,31 +52,38 @@ def row_reconciliation(staged: DataFrame, fact: DataFrame) -> DataFrame:
     return _as_checks(counts, ["source_rows", "modeled_fact_rows"])
 
 
-def _orphans(fact: DataFrame, dim: DataFrame, key: str, nulls_are_orphans: bool) -> DataFrame:
-    """Fact lines whose key has no dimension row.
+def _fact_counts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Fact lines in all, and those whose keys have no dimension row, in one pass over the fact.
 
-    The fact is first reduced to one row per key with its line count
-    (map-side combined), so the anti join shuffles keys, not lines.
+    Each line names its two keys, and the dimensions name those they hold.
+    Lines are counted by key before the shuffle, so a hot key costs one row a task.
     """
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_lines"))
-    known = per_key.where(F.col(key).isNotNull())
-    missing = known.join(dim.select(key), key, "left_anti").agg(F.sum("_lines").alias("_m"))
-    if nulls_are_orphans:
-        nulls = per_key.where(F.col(key).isNull()).agg(F.sum("_lines").alias("_n"))
-        missing = missing.crossJoin(nulls).select(
-            (F.coalesce("_m", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("_m")
-        )
-    return missing.select(F.coalesce("_m", F.lit(0)).alias("_m"))
+    key = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("key"))
+    used = fact.select(
+        F.inline(F.array(key("customer", "customer_id"), key("product", "product_id"))), F.lit(1).alias("lines")
+    )
+    known = customers.select(key("customer", "customer_id").alias("k")).unionAll(
+        products.select(key("product", "product_id").alias("k"))
+    )
+    known = known.where("k.key is not null").select("k.kind", "k.key", F.lit(0).alias("lines"))
+    per_key = (
+        used.withColumn("known", F.lit(False))
+        .unionByName(known.withColumn("known", F.lit(True)))
+        .groupBy("kind", "key")
+        .agg(F.sum("lines").alias("lines"), F.max("known").alias("known"))
+    )
+    lines = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
+    is_customer = F.col("kind") == "customer"
+    return per_key.agg(
+        lines(is_customer).alias("modeled_fact_rows"),
+        lines(is_customer & ~F.col("known") & F.col("key").isNotNull()).alias("orphan_customer_keys"),
+        lines(~is_customer & ~F.col("known")).alias("orphan_product_keys"),
+    )
 
 
 def orphan_keys(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """orphan_customer_keys (nulls exempt) and orphan_product_keys (nulls count)."""
-    row = (
-        _orphans(fact, customers, "customer_id", False)
-        .withColumnRenamed("_m", "orphan_customer_keys")
-        .crossJoin(_orphans(fact, products, "product_id", True).withColumnRenamed("_m", "orphan_product_keys"))
-    )
-    return _as_checks(row, ["orphan_customer_keys", "orphan_product_keys"])
+    return _as_checks(_fact_counts(fact, customers, products), ["orphan_customer_keys", "orphan_product_keys"])
 
 
 def data_quality(
@@ -86,9 +91,7 @@ def data_quality(
 ) -> DataFrame:
     """The eight checks, in their fixed order, as (check_name, check_value)."""
     source = _as_checks(_source_counts(staged), ["source_rows", *SOURCE_CHECKS])
-    modelled_rows = _as_checks(fact.agg(F.count(F.lit(1)).alias("modeled_fact_rows")), ["modeled_fact_rows"])
-    parts = [source, modelled_rows, orphan_keys(fact, customers, products)]
-    return reduce(DataFrame.unionByName, parts)
+    return source.unionByName(_as_checks(_fact_counts(fact, customers, products), CHECK_ORDER[-3:]))
 
 
 def check_position(name_col: str = "check_name"):
