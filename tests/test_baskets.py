@@ -64,3 +64,29 @@ def test_pairs_match_brute_force(spark):
 def test_empty_input(spark):
     empty = _fact(spark).where(F.lit(False))
     assert baskets.product_pairs(empty).count() == 0
+
+
+def _many(spark, copies=300):
+    """Made-up invoices: those above many times over, spread over several tasks."""
+    rows = [(f"{k}-{inv}", p, True) for k in range(copies) for inv, items in INVOICES.items() for p in items]
+    return spark.createDataFrame(rows, "invoice_id string, product_id string, is_sale boolean").repartition(5)
+
+
+def test_itemsets_of_many_baskets_over_several_tasks(spark):
+    counts, n = _brute()
+    got = {tuple(r["items"]): (r.baskets, r.support) for r in baskets.frequent_itemsets(_many(spark), 0.25).collect()}
+    assert got == {k: (300 * v, v / n) for k, v in counts.items() if v >= 0.25 * n}
+
+
+def test_rules_keep_no_trees_of_baskets(spark, monkeypatch):
+    """Pattern trees grow with the baskets until an executor runs out of memory."""
+    from pyspark.ml.fpm import FPGrowth
+
+    monkeypatch.setattr(FPGrowth, "fit", lambda *_: (_ for _ in ()).throw(MemoryError("trees of all baskets")))
+    rules = baskets.association_rules(_many(spark), 0.25, 0.3).collect()
+    assert {(tuple(r.antecedent), r.consequent) for r in rules} >= {(("10A",), "20B"), (("20B", "30C"), "10A")}
+
+
+def test_no_baskets_give_no_itemsets_and_no_rules(spark):
+    empty = _fact(spark).where(F.lit(False))
+    assert baskets.frequent_itemsets(empty).count() == 0 and baskets.association_rules(empty).count() == 0
