@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,18 @@ def test_the_next_word_has_probabilities_that_add_up_to_one():
         assert abs((10**found).sum() - 1) < 1e-4
 
 
+def test_every_word_is_learnt_from(spark):
+    rows = [(part, " ".join(f"{part}x{i}" for i in range(60))) for part in range(4)]
+    blocks = language_model.blocks(pa.array([text for _, text in rows]))
+    tokens = [language_model._Tokens(data, starts) for _, data, starts in blocks]
+    names, kinds = np.concatenate([t.name for t in tokens]), np.concatenate([t.kind for t in tokens])
+    names, kinds = names[kinds != language_model.END], kinds[kinds != language_model.END]
+    words = language_model.Vocabulary.of(names, np.ones(240), kinds, np.full(language_model.CLASSES, 50.0))
+    model = language_model.train(spark.createDataFrame(rows, "part int, text string"), words, 244)
+    # Each word stands before another one or an end, so each vector has moved.
+    assert (model.values["before_slopes"][words.find(names, kinds)] > 1e-4).all()
+
+
 def test_languages(spark):
     rng = random.Random(5)
     parts = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "eu", "tz"], "ru": ["ка", "ло", "ми"]}

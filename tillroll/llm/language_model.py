@@ -7,8 +7,8 @@ within its class.  Classes come from word endings, so they are known for words
 never seen.  All words above a share of the corpus have vectors of their own;
 the rare words of a class share one, and are told apart by their counts.
 
-Vocabulary and training grow with the corpus.  Training runs in rounds, each
-over its own share of the texts: tasks go on from the same model with
+Vocabulary and training grow with the corpus.  Every word of every text is
+learnt as the next word.  Training runs in rounds, each over its own share of the texts: tasks go on from the same model with
 noise-contrastive estimation, and Spark averages what they learnt.  Counts of
 rare words never leave Spark.
 """
@@ -33,8 +33,6 @@ END = 0
 #: Words before the next one that predict it.
 CONTEXT = 4
 SIZE = 23
-#: One in so many words of every text is learnt as the next word; all of them serve as context.
-LEARN_EVERY = 16
 #: Training rounds; every text takes part in one of them.
 ROUNDS = 4
 #: Tokens that one task learns from in a round, at least: fewer would learn too little to average.
@@ -141,23 +139,33 @@ class LogBilinear:
         self.values[name][at] += rate * total / np.sqrt(seen[at])[:, None]
 
     def train(
-        self, before: np.ndarray, units: np.ndarray, kinds: np.ndarray, rng: np.random.Generator,
-        batch: int = 512, noise: int = 32, noise_words: int = 4,
-    ) -> None:
+        self,
+        before: np.ndarray,
+        units: np.ndarray,
+        kinds: np.ndarray,
+        rng: np.random.Generator,
+        batch: int = 2048,
+        noise: int = 32,
+        noise_words: int = 8,
+    ) -> None:
         """One pass of noise-contrastive estimation.
 
         The right class is told from classes drawn by their share, and the right
-        word from words of its class drawn likewise.
+        word from words of its class drawn likewise.  What is drawn serves all
+        tokens of a batch, or all of a class in it.
         """
         starts, share = self.words.starts, self.words.share
         upto = np.append(0, np.cumsum(share))
         in_class = np.diff(upto[starts])
         class_offset = np.log(noise * in_class).astype(np.float32)
         word_offset = np.log(noise_words * share / np.repeat(in_class, np.diff(starts))).astype(np.float32)
+        # Classes of one unit have nothing to tell apart.
+        several = (np.diff(starts) > 1).astype(np.float32)
         sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
         for i in range(0, len(units), batch):
             drawn = slice(i, i + batch)
-            b, u, k = before[drawn], units[drawn], kinds[drawn]
+            order = np.argsort(kinds[drawn].astype(np.uint8), kind="stable")
+            b, u, k = before[drawn][order], units[drawn][order], kinds[drawn][order]
             vectors, context = self._context(b)
             classes, words = self.values["class"], self.values["word"]
 
@@ -167,25 +175,26 @@ class LogBilinear:
             to_context = right[:, None] * classes[k] + wrong @ classes[false]
             class_slopes = np.concatenate([right[:, None] * context, wrong.T @ context])
 
-            # Classes of one unit have nothing to tell apart.
-            several = np.flatnonzero(starts[k + 1] - starts[k] > 1)
-            c, u, k = context[several], u[several], k[several]
-            point = upto[starts[k]][:, None] + rng.random((len(k), noise_words)) * in_class[k][:, None]
+            right = several[k] * (1 - sigmoid((context * words[u]).sum(1) - word_offset[u]))
+            to_context += right[:, None] * words[u]
+            first = run_starts(k)
+            kind = k[first]
+            point = upto[starts[kind]][:, None] + rng.random((len(kind), noise_words)) * in_class[kind][:, None]
             other = np.searchsorted(upto, point, "right") - 1
-            other = np.clip(other, starts[k][:, None], starts[k + 1][:, None] - 1)
-            tried = np.concatenate([u[:, None], other], axis=1)
-            tried_vectors = words[tried]
-            guess = sigmoid(np.einsum("nd,nkd->nk", c, tried_vectors) - word_offset[tried])
-            guess = -guess
-            guess[:, 0] += 1
-            to_context[several] += np.einsum("nk,nkd->nd", guess, tried_vectors)
+            other = np.clip(other, starts[kind][:, None], starts[kind + 1][:, None] - 1)
+            other_vectors, other_slopes = words[other], np.zeros((*other.shape, SIZE + 1), np.float32)
+            for j in np.flatnonzero(several[kind]):
+                same = slice(first[j], first[j + 1] if j + 1 < len(first) else None)
+                wrong = -sigmoid(context[same] @ other_vectors[j].T - word_offset[other[j]])
+                to_context[same] += wrong @ other_vectors[j]
+                other_slopes[j] = wrong.T @ context[same]
             to_context[:, -1] = 0
+            word_slopes = np.concatenate([right[:, None] * context, other_slopes.reshape(-1, SIZE + 1)])
 
             place_slopes = np.einsum("nkd,nd->kd", vectors, to_context)
             before_slopes = to_context[:, None] * self.values["place"]
-            self._learn("class", np.concatenate([kinds[drawn], false]), class_slopes)
-            if len(several):
-                self._learn("word", tried.ravel(), (guess[:, :, None] * c[:, None]).reshape(-1, SIZE + 1))
+            self._learn("class", np.concatenate([k, false]), class_slopes)
+            self._learn("word", np.concatenate([u, other.ravel()]), word_slopes)
             self._learn("before", b.ravel(), before_slopes.reshape(-1, SIZE + 1))
             self._learn("place", np.arange(CONTEXT), place_slopes, 0.01)
 
@@ -236,7 +245,7 @@ def train(texts: DataFrame, words: Vocabulary, tokens: int) -> LogBilinear:
                 for _, data, starts in blocks(batch["text"]):
                     t = _Tokens(data, starts)
                     units = words.find(t.name, t.kind)
-                    at = rng.permutation(np.arange(rng.integers(LEARN_EVERY), len(units), LEARN_EVERY))
+                    at = rng.permutation(len(units))
                     own.train(t.before(units, at), units[at], t.kind[at], rng)
                     seen += len(units)
             if seen:
