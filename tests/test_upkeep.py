@@ -88,3 +88,14 @@ def test_a_build_that_finishes_meanwhile_stays_current(spark, root):
     warehouse.save_tables(spark, {"countries": source(spark, GOLDEN[:1])}, root, "tables")
     warehouse.publish(spark, warehouse.Run(root, old.run_id, old.finished_at, 1), tables)
     assert rows(spark, root).keys() == {"tables/countries"}
+
+
+def test_merging_moves_whole_files_without_a_shuffle(spark, scratch, monkeypatch):
+    run = warehouse.Run(f"{scratch}/wh", "many")
+    spark.range(0, 12000, 1, 12).selectExpr("id", "id div 1000 as load").write.parquet(run.path("staging"))
+    files = upkeep.data_files(spark, run.path("staging"))
+    monkeypatch.setattr(upkeep, "MERGED_FILE", sum(files.values()) // 2)
+    merged = upkeep._merge_small_files(spark, run, "staging", files)
+    found = spark.read.parquet(*merged).selectExpr("id", "load", "_metadata.file_name as file")
+    assert len(merged) == 2 and found.count() == found.select("id").distinct().count() == 12000
+    assert found.groupBy("load").agg({"file": "min"}).count() == found.select("load", "file").distinct().count() == 12

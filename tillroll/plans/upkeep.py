@@ -36,8 +36,8 @@ def _merge_small_files(spark: SparkSession, run: Run, table: str, files: dict[st
     folder = f"{run.folder}/merged-{uuid.uuid4().hex}/{table}"
     MADE_HERE.add(folder)
     count = max(1, sum(files[path] for path in small) // MERGED_FILE)
-    rows = spark.read.parquet(*small)
-    (rows.coalesce(1) if count == 1 else rows.repartition(count)).write.parquet(folder)
+    # Tasks read whole files: a shuffle would move their rows unpacked, many times the size of the files.
+    spark.read.parquet(*small).coalesce(count).write.parquet(folder)
     return [path for path in files if path not in small] + list(data_files(spark, folder))
 
 
