@@ -114,3 +114,32 @@ def test_files_that_the_stream_passed_over_are_an_error(spark, scratch):
     # Another store with the same checkpoint: the stream takes the file for done.
     with pytest.raises(UnfinishedStream, match="f1.csv"):
         catch_up(spark, f"{scratch}/landing", f"{scratch}/other", f"{scratch}/ckpt")
+
+
+def test_a_refresh_reads_only_the_lines_of_its_own_loads(spark, scratch):
+    store = LineStore(spark, f"{scratch}/store")
+    state = MartState(store)
+    first = store.load(source(spark, FILE1, "f1.csv", DAY1))
+    state.refresh()
+    # Without its stored lines, an earlier load still counts through its sums and members.
+    for folder, _, files in os.walk(f"{scratch}/store/fact"):
+        for name in files if f"load_id={first}" in folder else []:
+            os.remove(f"{folder}/{name}")
+    store.load(source(spark, FILE2, "f2.csv", DAY2))
+    state.refresh()
+    whole = LineModel(deliveries(spark, resend=False))
+    assert sorted(state.monthly().collect()) == expected_monthly(spark)
+    assert state.kpi_summary().first() == whole.kpi_summary.first()
+
+
+def test_a_refresh_that_stops_before_its_record_counts_once(spark, scratch, monkeypatch):
+    store = LineStore(spark, f"{scratch}/store")
+    state = MartState(store)
+    load_deliveries(store, deliveries(spark))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(MartState, "_months", lambda *_: (_ for _ in ()).throw(InterruptedError("stopped")))
+        with pytest.raises(InterruptedError):
+            state.refresh()
+    assert state.monthly() is None and state.refresh()
+    assert sorted(state.monthly().collect()) == expected_monthly(spark)
+    assert state.kpi_summary().first() == LineModel(deliveries(spark, resend=False)).kpi_summary.first()

@@ -11,8 +11,8 @@ goes through ``foreachBatch`` into a ``LineStore``:
 * ``MartState.refresh`` then folds the new load into the monthly mart, the
   KPI state and the per-file quality counts.
 
-Late lines are never dropped: there is no watermark, because the marts are
-refreshed by recomputing only the months a load touched.
+Late lines are never dropped: there is no watermark, because a load adds its
+lines to the months that they belong to, whenever it arrives.
 """
 
 from __future__ import annotations
