@@ -16,17 +16,20 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.dimensions import is_merchandise
 from tillroll.session import materialize
 
 
+def _basket_lines(fact: DataFrame) -> DataFrame:
+    return fact.where(F.col("is_sale") & is_merchandise()).select("invoice_id", "product_id")
+
+
 def baskets(fact: DataFrame) -> DataFrame:
     """(invoice_id, items): distinct merchandise codes per invoice, sorted."""
-    lines = fact.where(F.col("is_sale") & is_merchandise()).select("invoice_id", "product_id")
-    return lines.groupBy("invoice_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+    return _basket_lines(fact).groupBy("invoice_id").agg(F.array_sort(F.collect_set("product_id")).alias("items"))
 
 
 def _basket_count(basket_rows: DataFrame) -> DataFrame:
@@ -109,19 +112,21 @@ def association_rules(fact: DataFrame, min_support: float = 0.01, min_confidence
 def product_pairs(fact: DataFrame, min_invoices: int = 20) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_invoices`` invoices.
 
-    Products on fewer invoices than that are dropped first; the pairs of each
-    basket are then listed and counted, partly before the shuffle.  The number
-    of different pairs is bounded by the catalogue.
+    Products on fewer invoices than that are dropped first and the others
+    numbered in code order; the pairs of each basket are then listed as numbers
+    and counted, partly before the shuffle.  The number of different pairs is
+    bounded by the catalogue.
     """
-    rows = baskets(fact)
-    items = rows.select("invoice_id", F.explode("items").alias("item"))
-    common = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_invoices)
-    kept = items.join(common, "item", "left_semi").groupBy("invoice_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    later = lambda i: F.slice("items", i + 2, F.size("items"))
-    listed = F.flatten(
-        F.transform("items", lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
-    )
-    pairs = kept.select(F.inline(listed)).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
-    return pairs.where(F.col("invoices") >= min_invoices).crossJoin(F.broadcast(_basket_count(rows))).select(
+    held = _basket_lines(fact).distinct()
+    common = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_invoices)
+    # One row per product of the catalogue.
+    places = common.select("product_id", F.row_number().over(Window.orderBy("product_id")).alias("place"))
+    kept = held.join(places, "product_id").groupBy("invoice_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    first = kept.select("places", F.posexplode("places").alias("i", "a"))
+    listed = first.select("a", F.explode(F.slice("places", F.col("i") + 2, F.size("places"))).alias("b"))
+    pairs = listed.groupBy("a", "b").agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= min_invoices)
+    name = lambda place, product: places.select(F.col("place").alias(place), F.col("product_id").alias(product))
+    named = pairs.join(name("a", "product_a"), "a").join(name("b", "product_b"), "b")
+    return named.crossJoin(F.broadcast(_basket_count(held.select("invoice_id").distinct()))).select(
         "product_a", "product_b", "invoices", (F.col("invoices") / F.col("_baskets")).alias("support")
     )
