@@ -29,6 +29,15 @@ def _first_aggregate(df):
     return [line for line in _plan(df).splitlines() if "Aggregate(" in line][-1]
 
 
+def test_products_and_customers_are_counted_before_medians_and_modes(spark):
+    staged = stage_transactions(source(spark, LINES))
+    products, customers = dim_product(staged), dim_customer(staged)
+    assert [tuple(r)[:3] for r in products.collect()] == [("10A", "Cup", 11.0)]
+    day = lambda d: dt.date(2024, 1, d)
+    assert sorted(customers.collect()) == [(1, day(5), day(9), "France"), (2, day(6), day(6), None)]
+    assert all("ObjectHashAggregate(" not in _first_aggregate(df) for df in (products, customers))
+
+
 def test_pairs_are_counted_as_numbers(spark):
     fact = stage_transactions(source(spark, LINES)).withColumn("is_sale", F.lit(True))
     assert "struct<product_a" not in _plan(product_pairs(fact, 1)) and "inline(" not in _plan(product_pairs(fact, 1))
