@@ -38,6 +38,12 @@ def test_products_and_customers_are_counted_before_medians_and_modes(spark):
     assert all("ObjectHashAggregate(" not in _first_aggregate(df) for df in (products, customers))
 
 
+def test_repeated_rows_are_found_without_holding_or_sorting_all_rows(spark):
+    report = duplicate_lines_report(source(spark, LINES))
+    assert [(r.InvoiceNo, r.copies) for r in report.collect()] == [("1", 2)]
+    assert "_hash" in _first_aggregate(report) and "SortMergeJoin" not in _plan(report)
+
+
 def test_pairs_are_counted_as_numbers(spark):
     fact = stage_transactions(source(spark, LINES)).withColumn("is_sale", F.lit(True))
     assert "struct<product_a" not in _plan(product_pairs(fact, 1)) and "inline(" not in _plan(product_pairs(fact, 1))

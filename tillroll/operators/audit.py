@@ -24,10 +24,15 @@ def duplicate_lines_report(source: DataFrame) -> DataFrame:
     """Rows delivered more than once within the same file, with their copy count.
 
     Rows are compared on all ten source columns as given (null equals null).
-    A grouped count combines map-side, so only distinct rows are shuffled.
+    Hashes that occur once rule most rows out first, so tasks hold hashes and
+    the few rows that may repeat, not all rows.
     """
     keys = ["source_file", *SOURCE_VALUE_COLUMNS, "loaded_at"]
-    counted = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    hashed = source.select(*keys, F.xxhash64(*keys).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    # Only the repeated hashes are held in memory; a merge join would sort all rows.
+    candidates = hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    counted = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(
         "source_file", *SOURCE_VALUE_COLUMNS, F.col("copies").cast("bigint")
     )
