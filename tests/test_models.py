@@ -102,3 +102,14 @@ def test_recommendations_beat_popularity_on_hold_out(big):
     popular = counts.groupBy("product_id").agg(F.sum("purchases").alias("n")).orderBy(F.desc("n"), "product_id").limit(10)
     baseline = hit_rate(buyers.crossJoin(popular.select("product_id")))
     assert hit_rate(models.recommend_products(counts)) >= 1.15 * baseline
+
+
+def test_kmeans_sends_one_result_per_core_to_the_driver(spark, monkeypatch):
+    fitted = []
+    fit = KMeans.fit
+    monkeypatch.setattr(models.KMeans, "fit", lambda self, df: fitted.append(df.rdd.getNumPartitions()) or fit(self, df))
+    buyers = spark.range(60, numPartitions=30).selectExpr(
+        "id as customer_id", "id % 9 as recency_days", "id % 7 as frequency", "cast(id * id as double) as monetary_value"
+    )
+    assert models.customer_kmeans_segments(buyers, restarts=2).count() == 60
+    assert fitted == [spark.sparkContext.defaultParallelism] * 2

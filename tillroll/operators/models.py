@@ -48,7 +48,8 @@ def customer_kmeans_segments(metrics: DataFrame, k: int = 6, restarts: int = 10)
 
     Runs ``restarts`` seeded k-means fits and keeps the one with the lowest
     within-cluster sum of squares.  distance is to the assigned centre in
-    the standardised feature space.
+    the standardised feature space.  The buyers lie in one partition per core:
+    every round of every fit sends one result per partition to the driver.
     """
     logs = metrics.select(
         "customer_id",
@@ -56,6 +57,8 @@ def customer_kmeans_segments(metrics: DataFrame, k: int = 6, restarts: int = 10)
         F.log1p("frequency").alias("lf"),
         F.log1p(F.greatest(F.col("monetary_value"), F.lit(0.0))).alias("lm"),
     )
+    cores = metrics.sparkSession.sparkContext.defaultParallelism
+    logs = materialize(logs.repartition(cores, "customer_id"))
     assembled = VectorAssembler(inputCols=["lr", "lf", "lm"], outputCol="raw").transform(logs)
     scaled = (
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
