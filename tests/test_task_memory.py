@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.audit import duplicate_lines_report
 from tillroll.operators.baskets import product_pairs
 from tillroll.operators.dimensions import dim_customer, dim_product
+from tillroll.operators.fact import fact_lines
+from tillroll.operators.marts import product_performance
 from tillroll.operators.staging import stage_transactions
 
 from .helpers import source
@@ -47,3 +49,10 @@ def test_repeated_rows_are_found_without_holding_or_sorting_all_rows(spark):
 def test_pairs_are_counted_as_numbers(spark):
     fact = stage_transactions(source(spark, LINES)).withColumn("is_sale", F.lit(True))
     assert "struct<product_a" not in _plan(product_pairs(fact, 1)) and "inline(" not in _plan(product_pairs(fact, 1))
+
+
+def test_orders_and_buyers_of_products_are_counted_apart_from_sums(spark):
+    staged = stage_transactions(source(spark, LINES))
+    mart = product_performance(fact_lines(staged), dim_product(staged))
+    assert [tuple(r) for r in mart.collect()] == [("10A", "Cup", 6, 65.0, 3, 1)]
+    assert "Expand" not in _plan(mart)
