@@ -113,3 +113,14 @@ def test_kmeans_sends_one_result_per_core_to_the_driver(spark, monkeypatch):
     )
     assert models.customer_kmeans_segments(buyers, restarts=2).count() == 60
     assert fitted == [spark.sparkContext.defaultParallelism] * 2
+
+
+def test_recommendations_count_purchases_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    # Purchases made up for the test: 12 buyers, each with 5 of 20 products.
+    bought = [(b, f"{(b + 3 * i) % 20}A", 1.0) for b in range(12) for i in range(5)]
+    rows = spark.sparkContext.parallelize(bought, 2).map(lambda row: (read.add(1), row)[1])
+    counts = spark.createDataFrame(rows, "customer_id long, product_id string, purchases float")
+    out = models.recommend_products(counts, n=3).collect()
+    assert len(out) == 36 and not {(r.customer_id, r.product_id) for r in out} & {row[:2] for row in bought}
+    assert read.value == len(bought)

@@ -290,6 +290,8 @@ def recommend_products(counts: DataFrame, n: int = 10, candidates: int = 100, ra
     again with ``n`` + their own purchase count candidates, which always
     leaves ``n`` unbought codes when that many exist.
     """
+    # Kept, since every step below would count all lines again.
+    counts = materialize(counts)
     users = with_row_numbers(counts.select("customer_id").distinct(), order=[F.col("customer_id")], name="user")
     items = with_row_numbers(counts.select("product_id").distinct(), order=[F.col("product_id")], name="item")
     ratings = counts.join(users, "customer_id").join(items, "product_id").select(
