@@ -56,3 +56,12 @@ def test_orders_and_buyers_of_products_are_counted_apart_from_sums(spark):
     mart = product_performance(fact_lines(staged), dim_product(staged))
     assert [tuple(r) for r in mart.collect()] == [("10A", "Cup", 6, 65.0, 3, 1)]
     assert "Expand" not in _plan(mart)
+
+
+def test_tasks_that_read_lines_hold_no_orders_or_buyers_of_products(spark):
+    lines = [*LINES, ("5", "20B", "Lamp", "1", "2024-01-08 11:00:00", "40.00", None, "Spain")]
+    staged = stage_transactions(source(spark, lines))
+    mart = product_performance(fact_lines(staged), dim_product(staged))
+    # Pairs are dealt out as they are, each kind in one exchange, and merged after it.
+    assert _plan(mart).count("REPARTITION_BY_NUM") == 2
+    assert {r.product_id: (r.orders, r.customers) for r in mart.collect()} == {"10A": (3, 1), "20B": (1, 0)}
