@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.functions.text import snake_case
+from tillroll.functions.text import snake_case, strip_unicode
 from tillroll.operators.staging import clean_name, stage_transactions
 
 from .helpers import source
@@ -101,3 +101,11 @@ def test_flags_never_null(spark):
     rows = [(None, None, None, None, None, None, None, None)]
     row = stage_transactions(source(spark, rows)).collect()[0]
     assert (row.is_cancelled, row.is_sale, row.is_return) == (False, False, False)
+
+
+def test_only_text_with_outer_space_is_searched_for_it(spark):
+    texts = ["Mug", " Mug", "Mug\t", "\u00a0Mug set\u2003", "\u00c9toile", "caf\u00e9 ", "x", " ", "", None]
+    stripped = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_unicode("t").alias("s"))
+    assert [r.s for r in stripped.collect()] == [t and t.strip() for t in texts]
+    plan = stripped._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("CASE WHEN") < plan.index("trim(")
